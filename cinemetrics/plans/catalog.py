@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cinemetrics import schemas
 from cinemetrics.operators import audits, genres, stats
-from cinemetrics.plans.loading import MOVIES_CLUSTER, RATINGS_CLUSTER, USERS_CLUSTER
+from cinemetrics.plans.loading import INGEST_MOVIES_SQL, MOVIES_CLUSTER, RATINGS_CLUSTER, USERS_CLUSTER
 from cinemetrics.plans.tables import register_external, write_and_read, write_table
 from cinemetrics.session import run_dir
 from cinemetrics.sources import bson_dump, lines
@@ -194,3 +194,103 @@ def catalog_conflicts(spark: SparkSession, root: str) -> DataFrame:
     parsed, _ = lines.parse_movie_lines(Tables(spark, root).movie_lines())
     return audits.catalog_conflicts(parsed)
 
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names.
+
+MOVIE_GENRES_SQL = """
+SELECT _id, movieid, CAST(generate_subscripts(genres, 1) - 1 AS INTEGER) AS position, unnest(genres) AS genre
+FROM movies
+"""
+
+GENRE_COUNTS_SQL = """
+WITH c AS (SELECT name, count(*) AS count FROM (SELECT unnest(genres) AS name FROM movies) GROUP BY name)
+SELECT CAST(row_number() OVER (ORDER BY name) - 1 AS INTEGER) AS _id, name, count FROM c
+"""
+
+GENRES_BY_MOVIE_SQL = """
+SELECT DISTINCT movieid, name FROM (SELECT movieid, unnest(genres) AS name FROM movies WHERE movieid IS NOT NULL)
+"""
+
+GENRE_RATING_STATS_SQL = f"""
+SELECT g.name, count(*) AS count, sum(r.rating) AS total, sum(r.rating) / count(*) AS mean,
+    count(*) FILTER (WHERE r.rating >= 4.0 AND NOT isnan(r.rating)) AS likes
+FROM ratings r JOIN ({GENRES_BY_MOVIE_SQL}) g ON r.movieid = g.movieid
+WHERE r.rating IS NOT NULL
+GROUP BY g.name
+"""
+
+USER_GENRE_LIKES_SQL = f"""
+SELECT r.userid, g.name, count(*) AS likes
+FROM ratings r JOIN ({GENRES_BY_MOVIE_SQL}) g ON r.movieid = g.movieid
+WHERE r.rating >= 4.0 AND NOT isnan(r.rating) AND r.userid IS NOT NULL
+GROUP BY r.userid, g.name
+"""
+
+EXTERNAL_TABLE_SQL = """
+SELECT CAST(userid AS INTEGER) AS userid, CAST(movieid AS INTEGER) AS movieid,
+    CAST(trunc(rating) AS INTEGER) AS rating
+FROM ratings
+"""
+
+TYPED_SCAN_SQL = """
+SELECT CAST(movieid AS INTEGER) AS movieid, rating FROM ratings
+"""
+
+USER_RATING_LOOKUP_SQL = """
+SELECT userid, movieid, rating, ts FROM ratings WHERE userid = 1
+"""
+
+MOVIE_RATING_LOOKUP_SQL = """
+SELECT userid, movieid, rating, ts FROM ratings WHERE movieid = 1
+"""
+
+DUPLICATE_RATINGS_SQL = """
+WITH combos AS (
+    SELECT userid, movieid, rating, ts, count(*) AS c FROM ratings
+    WHERE userid IS NOT NULL AND movieid IS NOT NULL GROUP BY ALL
+)
+SELECT userid, movieid, sum(c) AS row_count, sum(c) - count(*) AS identical,
+    count(DISTINCT rating) AS distinct_ratings, min(ts) AS first_ts, max(ts) AS last_ts
+FROM combos GROUP BY userid, movieid HAVING sum(c) >= 2
+"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT movieid, count(*) AS row_count, count(DISTINCT userid) AS users
+FROM ratings r
+WHERE movieid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM movies m WHERE m.movieid = r.movieid)
+GROUP BY movieid
+"""
+
+COUNTER_AUDIT_SQL = """
+WITH a AS (
+    SELECT movieid, count(*) AS n, sum(rating) AS s FROM ratings
+    WHERE movieid IS NOT NULL AND rating IS NOT NULL GROUP BY movieid
+)
+SELECT m._id, m.movieid, m.ratings AS stored_ratings, m.total_rating AS stored_total,
+    coalesce(a.n, 0) AS actual_ratings, a.s AS actual_total,
+    coalesce(m.ratings, 0) = coalesce(a.n, 0) AS agrees
+FROM movies m LEFT JOIN a ON m.movieid = a.movieid
+"""
+
+USER_COUNTER_AUDIT_SQL = """
+WITH a AS (SELECT userid, count(*) AS n FROM ratings WHERE userid IS NOT NULL GROUP BY userid)
+SELECT u._id, u.userid, u.ratings AS stored, coalesce(a.n, 0) AS actual,
+    coalesce(u.ratings, 0) = coalesce(a.n, 0) AS agrees
+FROM users u LEFT JOIN a ON u.userid = a.userid
+"""
+
+USERS_WITHOUT_RATINGS_SQL = """
+SELECT DISTINCT userid FROM users u
+WHERE userid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ratings r WHERE r.userid = u.userid)
+"""
+
+UNRATED_MOVIES_SQL = """
+SELECT DISTINCT movieid FROM movies m
+WHERE movieid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ratings r WHERE r.movieid = m.movieid)
+"""
+
+CATALOG_CONFLICTS_SQL = f"""
+SELECT movieid, count(DISTINCT (title, year, genres)) AS versions, count(*) AS lines
+FROM ({INGEST_MOVIES_SQL}) GROUP BY movieid HAVING count(DISTINCT (title, year, genres)) >= 2
+"""

@@ -167,3 +167,134 @@ def user_rating_counts(spark: SparkSession, root: str) -> DataFrame:
 def movie_rating_totals(spark: SparkSession, root: str) -> DataFrame:
     """Rating count and rating sum per movie, as the loader's counters define them."""
     return stats.rating_totals(Tables(spark, root).ratings())
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names.
+# Tests compare each job with the statement of the same name.
+
+# Every rating line with its typed fields and reject reason (NULL when accepted).
+LABELLED_RATING_LINES_SQL = r"""
+WITH body AS (
+    SELECT path, line_no, line, written_at, regexp_replace(line, '\r$', '') AS body
+    FROM rating_lines
+), fields AS (
+    SELECT *,
+        regexp_matches(body, '(?s)([0-9]+)::([0-9]+)::(.*?)::(.*)') AS matched,
+        try_cast(regexp_extract(body, '(?s)([0-9]+)::([0-9]+)::(.*?)::(.*)', 1) AS BIGINT) AS uid,
+        try_cast(regexp_extract(body, '(?s)([0-9]+)::([0-9]+)::(.*?)::(.*)', 2) AS BIGINT) AS mid,
+        trim(regexp_extract(body, '(?s)([0-9]+)::([0-9]+)::(.*?)::(.*)', 3)) AS r_txt,
+        trim(regexp_extract(body, '(?s)([0-9]+)::([0-9]+)::(.*?)::(.*)', 4)) AS e_txt
+    FROM body
+), typed AS (
+    SELECT *,
+        regexp_full_match(r_txt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            AND isfinite(try_cast(r_txt AS DOUBLE)) AS r_ok,
+        regexp_full_match(e_txt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS e_ok,
+        try_cast(trunc(try_cast(e_txt AS DECIMAL(38, 6)) * 1000000) AS BIGINT) AS micros
+    FROM fields
+), labelled AS (
+    SELECT *,
+        CASE WHEN trim(body) = '' THEN 'blank'
+             WHEN NOT matched THEN 'grammar'
+             WHEN uid IS NULL OR mid IS NULL THEN 'id_range'
+             WHEN NOT coalesce(r_ok, false) THEN 'rating'
+             WHEN NOT e_ok THEN 'epoch'
+             WHEN micros IS NULL THEN 'epoch_range'
+        END AS reason
+    FROM typed
+)
+SELECT path, line_no, line, written_at, reason,
+    CASE WHEN reason IS NULL THEN uid END AS userid,
+    CASE WHEN reason IS NULL THEN mid END AS movieid,
+    CASE WHEN reason IS NULL THEN try_cast(r_txt AS DOUBLE) END AS rating,
+    CASE WHEN reason IS NULL THEN make_timestamp(micros) AT TIME ZONE 'UTC' END AS ts
+FROM labelled
+"""
+
+# Every catalogue line with its typed fields and reject reason.
+LABELLED_MOVIE_LINES_SQL = r"""
+WITH body AS (
+    SELECT path, line_no, line, regexp_replace(line, '\r$', '') AS body FROM movie_lines
+), fields AS (
+    SELECT *,
+        regexp_matches(body, '(?s)([0-9]+)::(.+?) \(([0-9]{4})\)::(.+)') AS matched,
+        try_cast(regexp_extract(body, '(?s)([0-9]+)::(.+?) \(([0-9]{4})\)::(.+)', 1) AS BIGINT) AS mid,
+        regexp_extract(body, '(?s)([0-9]+)::(.+?) \(([0-9]{4})\)::(.+)', 2) AS t,
+        regexp_extract(body, '(?s)([0-9]+)::(.+?) \(([0-9]{4})\)::(.+)', 3) AS y,
+        regexp_extract(body, '(?s)([0-9]+)::(.+?) \(([0-9]{4})\)::(.+)', 4) AS g
+    FROM body
+), labelled AS (
+    SELECT *,
+        CASE WHEN trim(body) = '' THEN 'blank'
+             WHEN NOT matched THEN 'grammar'
+             WHEN mid IS NULL THEN 'id_range'
+        END AS reason
+    FROM fields
+)
+SELECT path, line_no, line, reason,
+    CASE WHEN reason IS NULL THEN mid END AS movieid,
+    CASE WHEN reason IS NULL THEN t END AS title,
+    CASE WHEN reason IS NULL THEN CAST(y AS INTEGER) END AS year,
+    CASE WHEN reason IS NULL THEN string_split(g, '|') END AS genres
+FROM labelled
+"""
+
+ACCEPTED_RATING_LINES_SQL = f"""
+SELECT path, line_no, userid, movieid, rating, ts
+FROM ({LABELLED_RATING_LINES_SQL}) WHERE reason IS NULL
+"""
+
+INGEST_RATINGS_SQL = ACCEPTED_RATING_LINES_SQL
+
+RATING_REJECTS_SQL = f"""
+SELECT path, line_no, line, reason FROM ({LABELLED_RATING_LINES_SQL}) WHERE reason IS NOT NULL
+"""
+
+INGEST_MOVIES_SQL = f"""
+SELECT path, line_no, movieid, title, year, genres
+FROM ({LABELLED_MOVIE_LINES_SQL}) WHERE reason IS NULL
+"""
+
+MOVIE_REJECTS_SQL = f"""
+SELECT path, line_no, line, reason FROM ({LABELLED_MOVIE_LINES_SQL}) WHERE reason IS NOT NULL
+"""
+
+LOAD_CATALOG_AND_RATINGS_SQL = f"""
+WITH r AS ({ACCEPTED_RATING_LINES_SQL}),
+t AS (SELECT movieid, count(*) AS ratings, sum(rating) AS total_rating FROM r GROUP BY movieid),
+m AS ({INGEST_MOVIES_SQL})
+SELECT m.movieid, m.title, m.year, m.genres, t.ratings, t.total_rating
+FROM m LEFT JOIN t ON m.movieid = t.movieid
+"""
+
+RATINGS_APPEND_SQL = f"""
+SELECT userid, movieid, rating, ts FROM ratings
+UNION ALL
+SELECT userid, movieid, rating, ts FROM ({ACCEPTED_RATING_LINES_SQL})
+"""
+
+MOVIE_COUNTERS_SQL = f"""
+WITH d AS (
+    SELECT movieid, count(*) AS n, sum(rating) AS s FROM ({ACCEPTED_RATING_LINES_SQL}) GROUP BY movieid
+)
+SELECT m._id, m.movieid,
+    CASE WHEN d.n > 0 THEN coalesce(m.ratings, 0) + d.n ELSE m.ratings END AS ratings,
+    CASE WHEN d.n > 0 THEN coalesce(m.total_rating, 0) + d.s ELSE m.total_rating END AS total_rating
+FROM movies m LEFT JOIN d ON m.movieid = d.movieid
+"""
+
+USER_COUNTERS_SQL = f"""
+WITH d AS (SELECT userid, count(*) AS n FROM ({ACCEPTED_RATING_LINES_SQL}) GROUP BY userid)
+SELECT u._id, coalesce(u.userid, d.userid) AS userid,
+    CASE WHEN d.n > 0 THEN coalesce(u.ratings, 0) + d.n ELSE u.ratings END AS ratings
+FROM users u FULL OUTER JOIN d ON u.userid = d.userid
+"""
+
+USER_RATING_COUNTS_SQL = """
+SELECT userid, count(*) AS ratings FROM ratings WHERE userid IS NOT NULL GROUP BY userid
+"""
+
+MOVIE_RATING_TOTALS_SQL = """
+SELECT movieid, count(*) AS ratings, sum(rating) AS total_rating
+FROM ratings WHERE movieid IS NOT NULL AND rating IS NOT NULL GROUP BY movieid
+"""

@@ -3,16 +3,18 @@
 Jobs write their tables and checkpoints under the folder the cluster names in
 ``spark.checkpoint.dir``.  That folder is shared by every executor, so a lost
 executor never takes written data with it.  Jobs never fall back to a
-machine-local temporary folder: when the setting is missing they stop with a
-clear error.
+machine-local temporary folder.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Settings every job relies on.  Adaptive execution re-plans joins at run time
 # (a side whose measured size is under the broadcast threshold becomes a
 # broadcast; everything else stays a shuffle join), coalesces small shuffle
@@ -44,19 +46,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from the session: the context's checkpoint directory, else the
-    ``spark.checkpoint.dir`` setting.
+    ``spark.checkpoint.dir`` setting, else a folder inside the session's
+    warehouse (``spark.sql.warehouse.dir``, which a cluster keeps on shared
+    storage because managed tables live there).  The context's checkpoint
+    directory is set to the chosen folder so ``DataFrame.checkpoint`` uses it.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
-        path = sc.getConf().get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-            path = sc.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            configured = f"{warehouse.rstrip('/')}/_cinemetrics_checkpoints"
+            log.warning("spark.checkpoint.dir is not set; using %s", configured)
+        sc.setCheckpointDir(configured)
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
