@@ -79,3 +79,16 @@ def relative_diff(a: str | Column, b: str | Column) -> Column:
     x, y = col(a), col(b)
     scale = F.greatest(F.abs(x), F.abs(y))
     return F.when(scale == 0, F.lit(0.0)).otherwise(F.abs(x - y) / scale)
+
+
+def keep_where(df, condition: Column, columns: list[str]):
+    """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
+
+    Written as a generator (each row yields itself or nothing) rather than a
+    filter.  A filter would be pushed below the projections that compute its
+    inputs, re-inlining their expensive expressions (regular expressions,
+    decimal parsing) once more per reference; the generator reads the
+    computed columns, so every expression still runs once per row.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return df.select(F.inline(F.when(condition, F.array(row))))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinemetrics.functions.columns import DECIMAL_PATTERN, strip_one_cr
+from cinemetrics.functions.columns import DECIMAL_PATTERN, keep_where, strip_one_cr
 
 # userid '::' movieid '::' rating up to the next '::' '::' rest of line.
 RATING_LINE_PATTERN = r"(?s)([0-9]+)::([0-9]+)::(.*?)::(.*)"
@@ -47,48 +47,59 @@ def label_rating_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed rating fields and a ``reason`` (NULL when accepted).
 
     Input columns: path, line_no, line (plus anything else, carried along).
+    The work is split into projections that each read the previous one's
+    columns (match, then typed fields, then the reason), so every regular
+    expression runs once per line rather than once per output column.
     """
     body = strip_one_cr("line")
-    fields = [F.regexp_extract(body, RATING_LINE_PATTERN, i) for i in range(1, 5)]
-    matched = F.regexp_like(body, F.lit(RATING_LINE_PATTERN))
-    u_txt, m_txt, r_txt, e_txt = fields
-    r_txt = F.trim(r_txt)
-    e_txt = F.trim(e_txt)
-    userid = u_txt.try_cast("bigint")
-    movieid = m_txt.try_cast("bigint")
-    r_ok = F.regexp_like(r_txt, F.lit(DECIMAL_PATTERN))
-    rating = r_txt.try_cast("double")
-    r_finite = r_ok & rating.isNotNull() & ~F.isnan(rating) & (F.abs(rating) != F.lit(float("inf")))
-    e_ok = F.regexp_like(e_txt, F.lit(DECIMAL_PATTERN))
-    micros = _epoch_to_micros(e_txt)
-
+    carried = [F.col(c) for c in lines.columns]
+    texts = lines.select(
+        *carried,
+        F.regexp_like(body, F.lit(RATING_LINE_PATTERN)).alias("_matched"),
+        F.trim(body).alias("_trimmed"),
+        *[F.regexp_extract(body, RATING_LINE_PATTERN, i).alias(f"_g{i}") for i in range(1, 5)],
+    )
+    typed = texts.select(
+        *carried,
+        "_matched",
+        (F.col("_trimmed") == "").alias("_blank"),
+        F.col("_g1").try_cast("bigint").alias("_userid"),
+        F.col("_g2").try_cast("bigint").alias("_movieid"),
+        F.regexp_like(F.trim("_g3"), F.lit(DECIMAL_PATTERN)).alias("_r_ok"),
+        F.trim("_g3").try_cast("double").alias("_rating"),
+        F.regexp_like(F.trim("_g4"), F.lit(DECIMAL_PATTERN)).alias("_e_ok"),
+        _epoch_to_micros(F.trim("_g4")).alias("_micros"),
+    )
+    r = F.col("_rating")
+    r_finite = F.col("_r_ok") & r.isNotNull() & ~F.isnan(r) & (F.abs(r) != F.lit(float("inf")))
     reason = (
-        F.when(F.trim(body) == "", F.lit("blank"))
-        .when(~matched, F.lit("grammar"))
-        .when(userid.isNull() | movieid.isNull(), F.lit("id_range"))
+        F.when(F.col("_blank"), F.lit("blank"))
+        .when(~F.col("_matched"), F.lit("grammar"))
+        .when(F.col("_userid").isNull() | F.col("_movieid").isNull(), F.lit("id_range"))
         .when(~r_finite, F.lit("rating"))
-        .when(~e_ok, F.lit("epoch"))
-        .when(micros.isNull(), F.lit("epoch_range"))
+        .when(~F.col("_e_ok"), F.lit("epoch"))
+        .when(F.col("_micros").isNull(), F.lit("epoch_range"))
     )
-    return (
-        lines.withColumn("reason", reason)
-        .withColumn("userid", F.when(F.col("reason").isNull(), userid))
-        .withColumn("movieid", F.when(F.col("reason").isNull(), movieid))
-        .withColumn("rating", F.when(F.col("reason").isNull(), rating))
-        .withColumn("ts", F.when(F.col("reason").isNull(), F.timestamp_micros(micros)))
+    labelled = typed.select("*", reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    return labelled.select(
+        *carried,
+        "reason",
+        F.when(ok, F.col("_userid")).alias("userid"),
+        F.when(ok, F.col("_movieid")).alias("movieid"),
+        F.when(ok, F.col("_rating")).alias("rating"),
+        F.when(ok, F.timestamp_micros("_micros")).alias("ts"),
     )
 
 
 def accepted_ratings(labelled: DataFrame) -> DataFrame:
     """The typed rows of accepted rating lines, with provenance."""
-    return labelled.where(F.col("reason").isNull()).select(
-        "path", "line_no", "userid", "movieid", "rating", "ts"
-    )
+    return keep_where(labelled, F.col("reason").isNull(), ["path", "line_no", "userid", "movieid", "rating", "ts"])
 
 
 def rejected_lines(labelled: DataFrame) -> DataFrame:
     """Rejected lines, unchanged, with their reason (the quarantine table)."""
-    return labelled.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+    return keep_where(labelled, F.col("reason").isNotNull(), ["path", "line_no", "line", "reason"])
 
 
 def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,30 +111,35 @@ def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def label_movie_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed movie fields and a ``reason`` (NULL when accepted)."""
     body = strip_one_cr("line")
-    matched = F.regexp_like(body, F.lit(MOVIE_LINE_PATTERN))
-    m_txt, title, y_txt, g_txt = [F.regexp_extract(body, MOVIE_LINE_PATTERN, i) for i in range(1, 5)]
-    movieid = m_txt.try_cast("bigint")
+    carried = [F.col(c) for c in lines.columns]
+    texts = lines.select(
+        *carried,
+        F.regexp_like(body, F.lit(MOVIE_LINE_PATTERN)).alias("_matched"),
+        (F.trim(body) == "").alias("_blank"),
+        *[F.regexp_extract(body, MOVIE_LINE_PATTERN, i).alias(f"_g{i}") for i in range(1, 5)],
+    )
+    typed = texts.select("*", F.col("_g1").try_cast("bigint").alias("_movieid"))
     reason = (
-        F.when(F.trim(body) == "", F.lit("blank"))
-        .when(~matched, F.lit("grammar"))
-        .when(movieid.isNull(), F.lit("id_range"))
+        F.when(F.col("_blank"), F.lit("blank"))
+        .when(~F.col("_matched"), F.lit("grammar"))
+        .when(F.col("_movieid").isNull(), F.lit("id_range"))
     )
+    labelled = typed.select("*", reason.alias("reason"))
     ok = F.col("reason").isNull()
-    return (
-        lines.withColumn("reason", reason)
-        .withColumn("movieid", F.when(ok, movieid))
-        .withColumn("title", F.when(ok, title))
-        .withColumn("year", F.when(ok, y_txt.cast("int")))
+    return labelled.select(
+        *carried,
+        "reason",
+        F.when(ok, F.col("_movieid")).alias("movieid"),
+        F.when(ok, F.col("_g2")).alias("title"),
+        F.when(ok, F.col("_g3").cast("int")).alias("year"),
         # split's separator is a regex; limit -1 keeps empty strings from
         # doubled or trailing pipes.
-        .withColumn("genres", F.when(ok, F.split(g_txt, r"\|", -1)))
+        F.when(ok, F.split(F.col("_g4"), r"\|", -1)).alias("genres"),
     )
 
 
 def accepted_movies(labelled: DataFrame) -> DataFrame:
-    return labelled.where(F.col("reason").isNull()).select(
-        "path", "line_no", "movieid", "title", "year", "genres"
-    )
+    return keep_where(labelled, F.col("reason").isNull(), ["path", "line_no", "movieid", "title", "year", "genres"])
 
 
 def parse_movie_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
