@@ -15,13 +15,12 @@ from cinemetrics.functions.columns import relative_diff
 def duplicate_ratings(ratings: DataFrame) -> DataFrame:
     """(userid, movieid) pairs with two or more rows.
 
-    One shuffle: rows are hash-partitioned by (userid, movieid), which also
-    satisfies the finer (userid, movieid, rating, ts) grouping, so both
-    aggregation levels run without another exchange.
+    Two aggregation levels, each combined on the map side: first per
+    (userid, movieid, rating, ts), which folds exact repeats, then per
+    (userid, movieid).  A pair rated very many times never lands in one task
+    as raw rows.
     """
-    keyed = ratings.where(F.col("userid").isNotNull() & F.col("movieid").isNotNull()).repartition(
-        "userid", "movieid"
-    )
+    keyed = ratings.where(F.col("userid").isNotNull() & F.col("movieid").isNotNull())
     combos = keyed.groupBy("userid", "movieid", "rating", "ts").agg(F.count(F.lit(1)).alias("_c"))
     return (
         combos.groupBy("userid", "movieid")
