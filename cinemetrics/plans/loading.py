@@ -29,20 +29,40 @@ USERS_CLUSTER = ("userid",)
 GENRES_CLUSTER = ("name",)
 
 
+def store_parsed_lines(labelled: DataFrame, out: str, typed: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Write labelled lines once, split into an accepted and a rejected partition.
+
+    ``out`` holds ``status=accepted`` (the typed columns) and
+    ``status=rejected`` (the quarantine: path, line_no, line, reason).  One
+    pass parses every line; both partitions are returned as stored, each read
+    by partition pruning (a status without rows reads as empty).
+    """
+    accepted = F.col("reason").isNull()
+    shaped = labelled.select(
+        "path",
+        "line_no",
+        F.when(~accepted, F.col("line")).alias("line"),
+        "reason",
+        *[c for c in typed if c not in ("path", "line_no")],
+        F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+    )
+    shaped.write.mode("errorifexists").partitionBy("status").parquet(out)
+    stored = labelled.sparkSession.read.schema(shaped.schema).parquet(out)
+    typed_rows = stored.where(F.col("status") == "accepted").select(*typed)
+    rejected = stored.where(F.col("status") == "rejected").select("path", "line_no", "line", "reason")
+    return typed_rows, rejected
+
+
 def store_rating_lines(raw: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Parse rating lines; write accepted rows to ``out``/ratings and the rest to the quarantine."""
-    labelled = lines.label_rating_lines(raw)
-    accepted = write_and_read(lines.accepted_ratings(labelled), f"{out}/ratings")
-    rejected = write_and_read(lines.rejected_lines(labelled), f"{out}/rating_rejects")
-    return accepted, rejected
+    """Parse rating lines once; store accepted ratings and the quarantine under ``out``/rating_lines."""
+    typed = ["path", "line_no", "userid", "movieid", "rating", "ts"]
+    return store_parsed_lines(lines.label_rating_lines(raw), f"{out}/rating_lines", typed)
 
 
 def store_movie_lines(raw: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Parse catalogue lines; write accepted movies and the quarantine."""
-    labelled = lines.label_movie_lines(raw)
-    accepted = write_and_read(lines.accepted_movies(labelled), f"{out}/movies")
-    rejected = write_and_read(lines.rejected_lines(labelled), f"{out}/movie_rejects")
-    return accepted, rejected
+    """Parse catalogue lines once; store accepted movies and the quarantine under ``out``/movie_lines."""
+    typed = ["path", "line_no", "movieid", "title", "year", "genres"]
+    return store_parsed_lines(lines.label_movie_lines(raw), f"{out}/movie_lines", typed)
 
 
 def ingest_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -52,10 +72,9 @@ def ingest_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Rating lines the grammar rejects, unchanged, with a reason label."""
-    raw = Tables(spark, root).rating_lines()
-    labelled = lines.label_rating_lines(raw)
-    return write_and_read(lines.rejected_lines(labelled), f"{run_dir(spark, 'rating_rejects')}/rating_rejects")
+    """Rating lines the grammar rejects, unchanged, with a reason label (the quarantine)."""
+    _, rejected = store_rating_lines(Tables(spark, root).rating_lines(), run_dir(spark, "rating_rejects"))
+    return rejected
 
 
 def ingest_movies(spark: SparkSession, root: str) -> DataFrame:
@@ -65,35 +84,32 @@ def ingest_movies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def movie_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Catalogue lines the grammar rejects, unchanged, with a reason label."""
-    labelled = lines.label_movie_lines(Tables(spark, root).movie_lines())
-    return write_and_read(lines.rejected_lines(labelled), f"{run_dir(spark, 'movie_rejects')}/movie_rejects")
+    """Catalogue lines the grammar rejects, unchanged, with a reason label (the quarantine)."""
+    _, rejected = store_movie_lines(Tables(spark, root).movie_lines(), run_dir(spark, "movie_rejects"))
+    return rejected
 
 
 def load_catalog_and_ratings(spark: SparkSession, root: str) -> DataFrame:
     """The whole loader: catalogue, ratings, counters, users and genres.
 
-    Writes ratings (clustered by user and movie), users (by user), the
-    catalogue with its counters (by movie), genres (by name) and both
-    quarantines; fails if a target table already exists.  Returns the
+    Parses each feed once into its accepted and quarantine partitions, then
+    writes ratings (clustered by user and movie), users (by user), the
+    catalogue with its counters (by movie) and genres (by name); fails if a
+    target table already exists.  Returns the
     loaded catalogue: one row per accepted movie line with ``ratings`` and
     ``total_rating`` from the accepted rating lines (NULL when none).
     """
     t = Tables(spark, root)
     out = run_dir(spark, "load_catalog_and_ratings")
 
-    rating_labels = lines.label_rating_lines(t.rating_lines())
-    write_table(lines.rejected_lines(rating_labels), f"{out}/rating_rejects")
+    parsed_ratings, _ = store_rating_lines(t.rating_lines(), out)
     write_table(
-        lines.accepted_ratings(rating_labels).select("userid", "movieid", "rating", "ts"),
-        f"{out}/ratings",
-        cluster_by=RATINGS_CLUSTER,
+        parsed_ratings.select("userid", "movieid", "rating", "ts"), f"{out}/ratings", cluster_by=RATINGS_CLUSTER
     )
     ratings = spark.read.schema(schemas.RATINGS).parquet(f"{out}/ratings")
 
-    movie_labels = lines.label_movie_lines(t.movie_lines())
-    write_table(lines.rejected_lines(movie_labels), f"{out}/movie_rejects")
-    parsed = lines.accepted_movies(movie_labels).select("movieid", "title", "year", "genres")
+    parsed_movies, _ = store_movie_lines(t.movie_lines(), out)
+    parsed = parsed_movies.select("movieid", "title", "year", "genres")
 
     # Movie counters do not create movies: a left join keeps only catalogue rows.
     totals = stats.rating_totals(ratings)
@@ -115,11 +131,8 @@ def appended_ratings(spark: SparkSession, root: str, out: str) -> DataFrame:
     location of the table, and the result is one scan over both locations.
     """
     t = Tables(spark, root)
-    labelled = lines.label_rating_lines(t.rating_lines())
-    write_table(lines.rejected_lines(labelled), f"{out}/rating_rejects")
-    table_dir = f"{out}/ratings"
-    new_rows = lines.accepted_ratings(labelled).select("userid", "movieid", "rating", "ts")
-    appended = append_location(new_rows, table_dir)
+    parsed, _ = store_rating_lines(t.rating_lines(), out)
+    appended = append_location(parsed.select("userid", "movieid", "rating", "ts"), f"{out}/ratings")
     return read_locations(spark, [t.path("ratings"), appended], schemas.RATINGS)
 
 
