@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Cap on rows per written file, so a large partition still yields files of
+# a size that scans and row-group skipping handle well.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -27,13 +32,18 @@ def write_table(
     sorted by those columns, so each file (and row group) covers a narrow
     key range and a lookup skips the others by their min/max statistics.
     Give a second column after a possibly hot first one, so one key that
-    holds many rows is still split across files.
+    holds many rows is still split across files.  Without ``num_partitions``
+    adaptive execution merges small neighbouring ranges, and no file holds
+    more than ``MAX_RECORDS_PER_FILE`` rows.
     """
     out = df
     if cluster_by:
-        n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = df.repartitionByRange(n, *cluster_by).sortWithinPartitions(*cluster_by)
-    out.write.mode(mode).parquet(path)
+        if num_partitions:
+            out = df.repartitionByRange(num_partitions, *cluster_by)
+        else:
+            out = df.repartitionByRange(*cluster_by)
+        out = out.sortWithinPartitions(*cluster_by)
+    out.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
     return path
 
 
