@@ -79,3 +79,24 @@ def register_external(spark: SparkSession, name: str, path: str) -> DataFrame:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
+
+
+def write_collection(df: DataFrame, location: str, fmt: str = "parquet", mode: str = "errorifexists", **options: str) -> None:
+    """Write a collection to any Spark sink; the caller chooses the mode (no silent re-append)."""
+    df.write.format(fmt).mode(mode).options(**options).save(location)
+
+
+def insert_into(df: DataFrame, table: str, overwrite: bool = False) -> None:
+    """Append (or overwrite) rows of a registered table; columns match by position."""
+    df.write.insertInto(table, overwrite=overwrite)
+
+
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Create ``table`` from ``df``, replacing any previous contents."""
+    df.write.mode("overwrite").saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
+def drop_table(spark: SparkSession, table: str) -> None:
+    """Drop a table; the files of an external table stay where they are."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -75,3 +75,33 @@ class Tables:
 
     def movie_dump(self) -> DataFrame:
         return self.read("movie_dump")
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Shape ``df`` to ``schema``: declared fields in order, cast, missing ones NULL.
+
+    Stored documents are loosely typed and may lack fields; every reader
+    applies the declared schema after the scan.
+    """
+    present = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        source = F.col(field.name) if field.name in present else F.lit(None)
+        cols.append(source.cast(field.dataType).alias(field.name))
+    return df.select(cols)
+
+
+def read_collection(
+    spark: SparkSession,
+    location: str,
+    schema: T.StructType,
+    fmt: str = "parquet",
+    **options: str,
+) -> DataFrame:
+    """Scan a whole collection from any Spark source and conform it to ``schema``.
+
+    ``fmt`` and ``options`` pass straight to ``spark.read`` (Parquet, JSON,
+    or a document-store connector where one is installed).
+    """
+    reader = spark.read.format(fmt).options(**options)
+    return conform(reader.load(location), schema)
