@@ -4,6 +4,7 @@ from cinemetrics.functions.columns import (
     dot,
     is_finite,
     is_like,
+    keep_where,
     relative_diff,
     strip_one_cr,
     truncate_to_int,
@@ -17,6 +18,7 @@ __all__ = [
     "dot",
     "is_finite",
     "is_like",
+    "keep_where",
     "relative_diff",
     "strip_one_cr",
     "truncate_to_int",

@@ -21,6 +21,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.enabled": "false",
             "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="cinemetrics-warehouse-"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
