@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetrics import schemas
+from cinemetrics.functions.columns import truncate_to_int
 from cinemetrics.operators import audits, genres, stats
 from cinemetrics.plans.loading import INGEST_MOVIES_SQL, MOVIES_CLUSTER, RATINGS_CLUSTER, USERS_CLUSTER
 from cinemetrics.plans.tables import register_external, write_and_read, write_table
@@ -95,7 +96,7 @@ def external_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(name).select(
         F.col("userid").cast("int").alias("userid"),
         F.col("movieid").cast("int").alias("movieid"),
-        F.col("rating").try_cast("int").alias("rating"),
+        truncate_to_int("rating").alias("rating"),
     )
 
 
