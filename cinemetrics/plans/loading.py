@@ -20,6 +20,7 @@ from cinemetrics.plans.tables import append_location, read_locations, write_and_
 from cinemetrics.session import run_dir
 from cinemetrics.sources import lines
 from cinemetrics.sources.catalog import Tables
+from cinemetrics.sources.text_files import read_text_lines
 
 log = logging.getLogger(__name__)
 
@@ -90,25 +91,41 @@ def movie_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_catalog_and_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """The whole loader: catalogue, ratings, counters, users and genres.
+    """The whole loader over the line tables of ``root``: catalogue, ratings, counters, users, genres.
+
+    Returns the loaded catalogue: one row per accepted movie line with
+    ``ratings`` and ``total_rating`` from the accepted rating lines (NULL
+    when none).  See ``load_lines``.
+    """
+    t = Tables(spark, root)
+    return load_lines(t.movie_lines(), t.rating_lines(), run_dir(spark, "load_catalog_and_ratings"))
+
+
+def load_text_files(spark: SparkSession, movie_files: str, rating_files: str) -> DataFrame:
+    """The whole loader over raw text files (``movieid::title (year)::genres`` and rating lines)."""
+    return load_lines(
+        read_text_lines(spark, movie_files), read_text_lines(spark, rating_files), run_dir(spark, "load_text_files")
+    )
+
+
+def load_lines(movie_lines: DataFrame, rating_lines: DataFrame, out: str) -> DataFrame:
+    """Load catalogue and rating lines into ``out``.
 
     Parses each feed once into its accepted and quarantine partitions, then
     writes ratings (clustered by user and movie), users (by user), the
     catalogue with its counters (by movie) and genres (by name); fails if a
-    target table already exists.  Returns the
-    loaded catalogue: one row per accepted movie line with ``ratings`` and
-    ``total_rating`` from the accepted rating lines (NULL when none).
+    target table already exists.  Every accepted line loads; nothing is lost
+    to batching.  Ratings of movies without a catalogue line count for
+    their user but create no movie.
     """
-    t = Tables(spark, root)
-    out = run_dir(spark, "load_catalog_and_ratings")
-
-    parsed_ratings, _ = store_rating_lines(t.rating_lines(), out)
+    spark = movie_lines.sparkSession
+    parsed_ratings, _ = store_rating_lines(rating_lines, out)
     write_table(
         parsed_ratings.select("userid", "movieid", "rating", "ts"), f"{out}/ratings", cluster_by=RATINGS_CLUSTER
     )
     ratings = spark.read.schema(schemas.RATINGS).parquet(f"{out}/ratings")
 
-    parsed_movies, _ = store_movie_lines(t.movie_lines(), out)
+    parsed_movies, _ = store_movie_lines(movie_lines, out)
     parsed = parsed_movies.select("movieid", "title", "year", "genres")
 
     # Movie counters do not create movies: a left join keeps only catalogue rows.
