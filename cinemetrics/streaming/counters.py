@@ -39,9 +39,19 @@ def rating_histogram(ratings: DataFrame, key: str = "movieid") -> DataFrame:
 
 
 def start_updates(
-    aggregated: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True, query_name: str | None = None
+    aggregated: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, writing each batch's absolute rows."""
+    """Run a streaming aggregation in update mode, writing each batch's absolute rows.
+
+    ``state_partitions`` fixes how many partitions the state store has (one
+    per core by default).  A query takes it from the session when it first
+    starts and keeps it in its checkpoint, so it is set only around the start.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
@@ -55,7 +65,14 @@ def start_updates(
         .queryName(query_name or f"totals_{abs(hash(out_dir)) % 10**8}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    spark = aggregated.sparkSession
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:

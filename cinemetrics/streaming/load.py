@@ -26,12 +26,14 @@ class StreamingLoad:
         work_dir: str,
         max_files_per_trigger: int | None = 1,
         parts: tuple[str, ...] = PARTS,
+        state_partitions: int | None = None,
     ):
         self.spark = spark
         self.landing_dir = landing_dir
         self.work_dir = work_dir.rstrip("/")
         self.max_files_per_trigger = max_files_per_trigger
         self.parts = parts
+        self.state_partitions = state_partitions
 
     def out(self, part: str) -> str:
         return f"{self.work_dir}/{part}"
@@ -54,7 +56,9 @@ class StreamingLoad:
             agg = counters.rating_histogram(ratings, "movieid")
         else:
             raise ValueError(f"unknown part {part!r}")
-        return counters.start_updates(agg, self.out(part), self.checkpoint(part), available_now)
+        return counters.start_updates(
+            agg, self.out(part), self.checkpoint(part), available_now, state_partitions=self.state_partitions
+        )
 
     def run(self, available_now: bool = True) -> None:
         """Run every part over what has landed; with ``available_now`` wait until done."""
