@@ -13,6 +13,7 @@ exact statistics, including the interpolated median, follow from it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,14 +76,53 @@ def start_updates(
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def _snapshots(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}_snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    """The batch id the newest snapshot covers, or None when there is none."""
+    try:
+        snaps = spark.read.parquet(_snapshots(out_dir))
+    except AnalysisException:  # no snapshot folder yet
+        return None
+    return snaps.agg(F.max("through")).first()[0]
+
+
 def latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The latest written row of every key (absolute values)."""
+    """The latest written row of every key (absolute values).
+
+    Reads the newest snapshot (if any) and only the batch folders after it;
+    partition pruning skips the folders the snapshot covers.
+    """
     rows = spark.read.parquet(out_dir)
     value_cols = [c for c in rows.columns if c not in keys and c not in ("_batch", "batch_id")]
+    through = _newest_snapshot(spark, out_dir)
+    if through is not None:
+        snapshot = spark.read.parquet(f"{_snapshots(out_dir)}/through={through}")
+        rows = rows.where(F.col("batch_id") > through).select(*keys, *value_cols, "_batch").unionByName(
+            snapshot.select(*keys, *value_cols, "_batch")
+        )
     newest = F.max_by(F.struct(*value_cols), F.col("_batch")).alias("_v")
     return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
+def compact(spark: SparkSession, out_dir: str, keys: list[str]) -> int | None:
+    """Write the current latest rows as a snapshot covering every batch written so far.
+
+    Later reads start from the snapshot instead of every batch folder.  The
+    batch folders are kept (a replayed batch may still rewrite its own).
+    Returns the batch id the snapshot covers (None when nothing was written).
+    """
+    rows = spark.read.parquet(out_dir)
+    through = rows.agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return None
+    current = latest(spark, out_dir, keys).withColumn("_batch", F.lit(through).cast("bigint"))
+    current.write.mode("overwrite").parquet(f"{_snapshots(out_dir)}/through={through}")
+    return through
+
+
 def movie_counters(movies: DataFrame, totals: DataFrame) -> DataFrame:
     """Movie documents with stored counters plus the streamed totals (no upsert)."""
     updated = counters.increment(

@@ -67,6 +67,13 @@ class StreamingLoad:
             for query in started:
                 query.awaitTermination()
 
+    def compact(self) -> None:
+        """Snapshot the current totals so later reads skip the batch folders they cover."""
+        keys = {"movie_totals": ["movieid"], "user_totals": ["userid"], "movie_histogram": ["movieid", "rating"]}
+        for part in self.parts:
+            if part in keys:
+                counters.compact(self.spark, self.out(part), keys[part])
+
     # Results -------------------------------------------------------------
 
     def ratings(self) -> DataFrame:

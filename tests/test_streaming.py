@@ -47,6 +47,7 @@ def test_restart_counts_each_line_once(spark):
     for f in range(2):
         land(spark, landing, f)
     StreamingLoad(spark, landing, work).run()
+    StreamingLoad(spark, landing, work).compact()
     for f in range(2, 4):
         land(spark, landing, f)
     StreamingLoad(spark, landing, work).run()
