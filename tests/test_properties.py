@@ -86,3 +86,43 @@ def test_plans(spark, data_dir):
     assert "GreaterThanOrEqual(rating,4.0)" in liked
     for plan in (exact, liked, plan_of(stats.approx_stats(ratings))):
         assert "Python" not in plan and "MapInPandas" not in plan and "ArrowEval" not in plan
+
+
+MOVIE = re.compile(r"([0-9]+)::(.+?) \(([0-9]{4})\)::(.+)", re.S)
+movie_pieces = st.sampled_from(["12", "7", "::", " ", "(", ")", "1999", "(1999)", " (2001)", "Title", "|", "Drama", "x", "\r", ":"])
+movie_texts = st.lists(movie_pieces, max_size=12).map("".join)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(movie_texts, min_size=1, max_size=40))
+def test_movie_grammar_matches_python_reading(spark, batch):
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(batch)], schemas.MOVIE_LINES)
+    got = {r.line_no: r for r in lines.label_movie_lines(df).collect()}
+    for i, text in enumerate(batch):
+        body = text[:-1] if text.endswith("\r") else text
+        m = MOVIE.search(body)
+        row = got[i]
+        if not m or not body.strip(" ") or int(m.group(1)) >= 2**63:
+            assert row.reason is not None, text
+        else:
+            assert row.reason is None, text
+            assert (row.movieid, row.title, row.year, row.genres) == (
+                int(m.group(1)),
+                m.group(2),
+                int(m.group(3)),
+                m.group(4).split("|"),
+            )
+
+
+def test_counters_add_up_to_the_ratings(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from cinemetrics.sources.catalog import Tables
+
+    ratings = Tables(spark, f"{data_dir}/sf0.01").ratings()
+    per_user = stats.row_counts(ratings, "userid", "n").agg(F.sum("n")).first()[0]
+    assert per_user == ratings.where(F.col("userid").isNotNull()).count()
+    totals = stats.rating_totals(ratings).agg(F.sum("ratings"), F.sum("total_rating")).first()
+    rated = ratings.where(F.col("movieid").isNotNull() & F.col("rating").isNotNull())
+    assert totals[0] == rated.count()
+    assert abs(totals[1] - rated.agg(F.sum("rating")).first()[0]) < 1e-6
