@@ -114,7 +114,7 @@ def user_rating_lookup(spark: SparkSession, root: str, userid: int = 1) -> DataF
     """Every rating of one user, read from ratings clustered by (userid, movieid).
 
     Also lays out movies by movieid and users by userid.  The lookup filter
-    reaches the Parquet scan, which skips files and row groups by min/max.
+    reaches the Parquet scan, which skips row groups by their min/max statistics.
     """
     t = Tables(spark, root)
     path = clustered_ratings(spark, root, RATINGS_CLUSTER, "user_rating_lookup")
