@@ -6,7 +6,7 @@ code on the executors; none is a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A like: the rating read through an integer schema (truncated toward zero)
@@ -81,7 +81,7 @@ def relative_diff(a: str | Column, b: str | Column) -> Column:
     return F.when(scale == 0, F.lit(0.0)).otherwise(F.abs(x - y) / scale)
 
 
-def keep_where(df, condition: Column, columns: list[str]):
+def keep_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
     """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
 
     Written as a generator (each row yields itself or nothing) rather than a
