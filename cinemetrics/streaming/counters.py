@@ -107,6 +107,17 @@ def latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
+def batches_since_snapshot(spark: SparkSession, out_dir: str) -> int:
+    """How many batch folders the newest snapshot does not cover yet."""
+    try:
+        rows = spark.read.parquet(out_dir)
+    except AnalysisException:  # nothing written yet
+        return 0
+    through = _newest_snapshot(spark, out_dir)
+    newer = rows if through is None else rows.where(F.col("batch_id") > through)
+    return newer.select("batch_id").distinct().count()
+
+
 def compact(spark: SparkSession, out_dir: str, keys: list[str]) -> int | None:
     """Write the current latest rows as a snapshot covering every batch written so far.
 

@@ -15,6 +15,9 @@ from cinemetrics.streaming import counters, ingest
 
 PARTS = ("ingest", "movie_totals", "user_totals", "movie_histogram")
 
+# Key columns of the parts that keep running totals.
+TOTAL_KEYS = {"movie_totals": ["movieid"], "user_totals": ["userid"], "movie_histogram": ["movieid", "rating"]}
+
 
 class StreamingLoad:
     """Streaming load of one landing folder into one work folder."""
@@ -27,6 +30,7 @@ class StreamingLoad:
         max_files_per_trigger: int | None = 1,
         parts: tuple[str, ...] = PARTS,
         state_partitions: int | None = None,
+        compact_after: int | None = 50,
     ):
         self.spark = spark
         self.landing_dir = landing_dir
@@ -34,6 +38,7 @@ class StreamingLoad:
         self.max_files_per_trigger = max_files_per_trigger
         self.parts = parts
         self.state_partitions = state_partitions
+        self.compact_after = compact_after
 
     def out(self, part: str) -> str:
         return f"{self.work_dir}/{part}"
@@ -61,18 +66,27 @@ class StreamingLoad:
         )
 
     def run(self, available_now: bool = True) -> None:
-        """Run every part over what has landed; with ``available_now`` wait until done."""
+        """Run every part over what has landed; with ``available_now`` wait until done.
+
+        Afterwards a part whose totals have more than ``compact_after`` batch
+        folders past its newest snapshot is compacted.
+        """
         started = [self.start(part, available_now) for part in self.parts]
         if available_now:
             for query in started:
                 query.awaitTermination()
+            if self.compact_after is not None:
+                self.compact(min_batches=self.compact_after + 1)
+
+    def compact(self, min_batches: int = 1) -> None:
+        """Snapshot the current totals so later reads skip the batch folders they cover.
 
-    def compact(self) -> None:
-        """Snapshot the current totals so later reads skip the batch folders they cover."""
-        keys = {"movie_totals": ["movieid"], "user_totals": ["userid"], "movie_histogram": ["movieid", "rating"]}
+        Only parts with at least ``min_batches`` batch folders past their
+        newest snapshot are compacted.
+        """
         for part in self.parts:
-            if part in keys:
-                counters.compact(self.spark, self.out(part), keys[part])
+            if part in TOTAL_KEYS and counters.batches_since_snapshot(self.spark, self.out(part)) >= min_batches:
+                counters.compact(self.spark, self.out(part), TOTAL_KEYS[part])
 
     # Results -------------------------------------------------------------
 

@@ -51,8 +51,9 @@ def test_restart_counts_each_line_once(spark):
     for f in range(2, 4):
         land(spark, landing, f)
     StreamingLoad(spark, landing, work).run()
-    load = StreamingLoad(spark, landing, work)
-    load.run()  # nothing new: no change
+    load = StreamingLoad(spark, landing, work, compact_after=1)
+    load.run()  # nothing new: no change, but the totals are compacted
+    assert os.path.isdir(f"{work}/movie_totals_snapshots")
 
     all_lines = spark.createDataFrame([r for f in range(4) for r in landing_rows(f)], schemas.RATING_LINES)
     accepted, rejected = lines.parse_rating_lines(all_lines)
