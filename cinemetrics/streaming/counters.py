@@ -13,6 +13,8 @@ exact statistics, including the interpolated median, follow from it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -80,13 +82,19 @@ def _snapshots(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}_snapshots"
 
 
+def _folder_ids(spark: SparkSession, path: str, key: str) -> set[int]:
+    """Ids in the ``key=<id>`` folder names under ``path``, from the file listing (no job)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:  # nothing written there yet
+        return set()
+    pattern = re.compile(rf"/{key}=(\d+)/")
+    return {int(m.group(1)) for f in files if (m := pattern.search(f))}
+
+
 def _newest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
     """The batch id the newest snapshot covers, or None when there is none."""
-    try:
-        snaps = spark.read.parquet(_snapshots(out_dir))
-    except AnalysisException:  # no snapshot folder yet
-        return None
-    return snaps.agg(F.max("through")).first()[0]
+    return max(_folder_ids(spark, _snapshots(out_dir), "through"), default=None)
 
 
 def latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
@@ -109,13 +117,8 @@ def latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
 
 def batches_since_snapshot(spark: SparkSession, out_dir: str) -> int:
     """How many batch folders the newest snapshot does not cover yet."""
-    try:
-        rows = spark.read.parquet(out_dir)
-    except AnalysisException:  # nothing written yet
-        return 0
     through = _newest_snapshot(spark, out_dir)
-    newer = rows if through is None else rows.where(F.col("batch_id") > through)
-    return newer.select("batch_id").distinct().count()
+    return sum(1 for b in _folder_ids(spark, out_dir, "batch_id") if through is None or b > through)
 
 
 def compact(spark: SparkSession, out_dir: str, keys: list[str]) -> int | None:
@@ -125,8 +128,7 @@ def compact(spark: SparkSession, out_dir: str, keys: list[str]) -> int | None:
     batch folders are kept (a replayed batch may still rewrite its own).
     Returns the batch id the snapshot covers (None when nothing was written).
     """
-    rows = spark.read.parquet(out_dir)
-    through = rows.agg(F.max("batch_id")).first()[0]
+    through = max(_folder_ids(spark, out_dir, "batch_id"), default=None)
     if through is None:
         return None
     current = latest(spark, out_dir, keys).withColumn("_batch", F.lit(through).cast("bigint"))
