@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cinemetrics import schemas
@@ -52,17 +53,45 @@ def file_report(labelled: DataFrame, lateness: str = LATENESS) -> DataFrame:
     )
 
 
+# Stored form of a parsed line: accepted lines keep their typed fields, rejected
+# ones their text and reason; ``status`` names the partition.
+STORED_LINES = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("userid", T.LongType()),
+        T.StructField("movieid", T.LongType()),
+        T.StructField("rating", T.DoubleType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("written_at", T.TimestampType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+
 def write_ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Write one micro-batch: accepted ratings, quarantined lines and the per-file report."""
-    labelled = lines.label_rating_lines(batch).persist()
-    try:
-        lines.accepted_ratings(labelled).write.mode("overwrite").parquet(batch_path(f"{out_dir}/ratings", batch_id))
-        lines.rejected_lines(labelled).write.mode("overwrite").parquet(
-            batch_path(f"{out_dir}/rating_rejects", batch_id)
-        )
-        file_report(labelled).write.mode("overwrite").parquet(batch_path(f"{out_dir}/file_report", batch_id))
-    finally:
-        labelled.unpersist()
+    """Write one micro-batch: its parsed lines once, split into accepted and rejected
+    partitions, then the per-file report computed from what was stored."""
+    labelled = lines.label_rating_lines(batch)
+    accepted = F.col("reason").isNull()
+    shaped = labelled.select(
+        "path",
+        "line_no",
+        F.when(~accepted, F.col("line")).alias("line"),
+        "reason",
+        "userid",
+        "movieid",
+        "rating",
+        "ts",
+        "written_at",
+        F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+    )
+    target = batch_path(f"{out_dir}/lines", batch_id)
+    shaped.write.mode("overwrite").partitionBy("status").parquet(target)
+    stored = batch.sparkSession.read.schema(STORED_LINES).parquet(target)
+    file_report(stored).write.mode("overwrite").parquet(batch_path(f"{out_dir}/file_report", batch_id))
 
 
 def start_ingest(
@@ -78,18 +107,19 @@ def start_ingest(
     return writer.start()
 
 
-def _read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_dir).select(*schema.fieldNames())
+def _stored_lines(spark: SparkSession, out_dir: str, status: str) -> DataFrame:
+    schema = T.StructType(STORED_LINES.fields + [T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(f"{out_dir}/lines").where(F.col("status") == status)
 
 
 def ingested_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every rating appended by the ingest query so far."""
-    return _read_batches(spark, f"{out_dir}/ratings", schemas.PARSED_RATINGS)
+    return _stored_lines(spark, out_dir, "accepted").select(*schemas.PARSED_RATINGS.fieldNames())
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every line the ingest query rejected so far."""
-    return _read_batches(spark, f"{out_dir}/rating_rejects", schemas.REJECTS)
+    return _stored_lines(spark, out_dir, "rejected").select(*schemas.REJECTS.fieldNames())
 
 
 def lateness_by_file(spark: SparkSession, out_dir: str) -> DataFrame:
