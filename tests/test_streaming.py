@@ -79,4 +79,5 @@ def test_restart_counts_each_line_once(spark):
     assert len(report) == 4
     r0 = report["ratings_0.dat"]
     assert (r0.lines, r0.accepted, r0.rejected, r0.late, r0.future) == (6, 4, 2, 2, 1)
-    assert load.ratings().where(F.col("ts") > F.col("ts")).count() == 0
+    # Lines stamped five days before their file landed are kept, twice per file (a repeated line).
+    assert load.ratings().where(F.col("movieid") == 20).count() == 8
