@@ -9,7 +9,7 @@ where signatures are sparse, long ones where they are dense.
 
 Two passes keep groups of thousands of copies cheap.  The first compares direct neighbours only,
 which connects most of a group.  The second looks further, but only across the components found.
-Candidates pass a 128-bit sketch test and are then confirmed on the full shingle sets.
+Candidates pass a 256-bit sketch test and are then confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from cinemetrics.llm.components import components
 VALUES = 128  # MinHash values in a signature
 ORDERS = 16  # sorted orders, each starting with VALUES / ORDERS values of its own
 REACH = 64  # neighbours met in each order by the second pass
-SKETCH_BITS = 30  # differing sketch bits allowed: five deviations above the mean at 0.8
+SKETCH_BITS = 54  # differing sketch bits allowed: five deviations above the mean at 0.8
+FILTER_WORDS = 1 << 20  # 64-bit words of the filter that spares texts a shuffle
 PAIRS_PER_GROUP = 4000  # candidate pairs confirmed together
 
 _RANDOM = np.random.default_rng(20240229)
@@ -73,8 +74,9 @@ def _profiler(words: int):
                 values = _signature(hashes) >> np.uint64(40)
                 sizes.append(len(hashes))
                 keys.append(xxhash.xxh3_128_digest(hashes.tobytes()))
-                signatures.append((values >> np.uint64(1)).astype(">u2").tobytes())
-                sketches.append(np.packbits((values & np.uint64(1)).astype(np.uint8)).tobytes())
+                signatures.append((values >> np.uint64(2)).astype(">u2").tobytes())
+                bits = values & np.uint64(1), values >> np.uint64(1) & np.uint64(1)
+                sketches.append(np.packbits(np.concatenate(bits).astype(np.uint8)).tobytes())
             columns = [batch.column(0), pa.array(sizes, pa.int64())]
             columns += [pa.array(x, pa.binary()) for x in (keys, signatures, sketches)]
             yield pa.RecordBatch.from_arrays(
@@ -95,7 +97,7 @@ def _scanner(similarity: float, reach: int, also_ends: bool):
         tail: list[np.ndarray] = []
         for batch in batches:
             rows = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)]
-            bits = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64).reshape(-1, 2)
+            bits = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64).reshape(-1, 4)
             rows = [np.concatenate(x) for x in zip(tail, [*rows, bits])] if tail else [*rows, bits]
             order, node, component, size, bits = rows
             old = len(node) - batch.num_rows
@@ -195,6 +197,22 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, words: int) ->
     )
 
 
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, text) of the documents whose ids are in ``nodes(node)``.
+
+    A bit filter of fixed size, broadcast as at most ``FILTER_WORDS`` rows, first drops nearly all
+    other documents, so that their texts are not shuffled.  A full filter would only save less.
+    """
+    hashed = F.pmod(F.xxhash64("node"), F.lit(FILTER_WORDS * 64))
+    bit = F.expr("shiftleft(1L, cast(hashed % 64 as int))")
+    word = F.floor(F.col("hashed") / 64).alias("word")
+    bits = nodes.select(hashed.alias("hashed")).groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    likely = docs.withColumnRenamed("doc_id", "node").withColumn("hashed", hashed).withColumn("bit", bit)
+    likely = likely.withColumn("word", word).join(F.broadcast(bits), "word")
+    likely = likely.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("node", "text")
+    return likely.join(nodes, "node", "left_semi")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs(doc_id, text)``.
 
@@ -223,9 +241,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nodes = classes.withColumn("component", F.monotonically_increasing_id())
     near = stored(_neighbours(nodes, percent / 100, REACH, True), "neighbours")
     ends = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = stored(
-        docs.withColumnRenamed("doc_id", "node").join(ends, "node", "left_semi"), "texts"
-    )
+    texts = stored(_texts_of(docs, ends), "texts")
     links = stored(_confirmed(near.where("a < b"), texts, percent, words), "confirmed")
 
     first = components(links).withColumnRenamed("id", "node")
