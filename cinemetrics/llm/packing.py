@@ -132,9 +132,10 @@ def local_search(lengths: list[int], bins: list[list[int]], capacity: int, steps
 
 def _packer(capacity: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        if not rows.num_rows:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
             return
+        rows = pa.Table.from_batches(held)
         lengths = rows["length"].to_pylist()
         bins = local_search(lengths, best_fit(lengths, capacity), capacity, SEARCH_STEPS)
         places = np.zeros((2, len(lengths)), np.int64)

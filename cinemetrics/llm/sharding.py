@@ -66,9 +66,10 @@ def _combiner(shards: int):
     """Combine the partial partitions of a task; return each one's shards and the task's loads."""
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        if not rows.num_rows:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
             return
+        rows = pa.Table.from_batches(held)
         loads = [x + [0] * (shards - len(x)) for x in rows["loads"].to_pylist()]
         goes = difference(loads)
         total = [0] * shards
