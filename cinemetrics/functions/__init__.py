@@ -1,27 +0,0 @@
-from cinemetrics.functions.columns import (
-    DECIMAL_PATTERN,
-    LIKE_THRESHOLD,
-    dot,
-    is_finite,
-    is_like,
-    keep_where,
-    relative_diff,
-    strip_one_cr,
-    truncate_to_int,
-    utc_year,
-    valid_rating,
-)
-
-__all__ = [
-    "DECIMAL_PATTERN",
-    "LIKE_THRESHOLD",
-    "dot",
-    "is_finite",
-    "is_like",
-    "keep_where",
-    "relative_diff",
-    "strip_one_cr",
-    "truncate_to_int",
-    "utc_year",
-    "valid_rating",
-]

@@ -15,7 +15,7 @@ LIKE_THRESHOLD = 4.0
 
 # An ASCII finite decimal: optional sign, digits with an optional point (or a
 # point and digits), optional exponent.  'nan' and 'inf' do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col(c: str | Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinemetrics.functions.columns import is_like, utc_year, valid_rating
+from cinemetrics.functions.columns import utc_year, valid_rating
 
 # Rank accuracy of percentile_approx: rank error is at most n / accuracy.
 APPROX_ACCURACY = 10_000
@@ -170,8 +170,3 @@ def user_activity(ratings: DataFrame) -> DataFrame:
             F.max("ts").alias("last_ts"),
         )
     )
-
-
-def like_count(c: str = "rating") -> Column:
-    """Aggregate: number of rows whose rating is a like."""
-    return F.count(F.when(is_like(c), F.lit(1)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from cinemetrics import schemas
 from cinemetrics.functions.columns import truncate_to_int
 from cinemetrics.operators import audits, genres, stats
 from cinemetrics.plans.loading import INGEST_MOVIES_SQL, MOVIES_CLUSTER, RATINGS_CLUSTER, USERS_CLUSTER
-from cinemetrics.plans.tables import register_external, write_and_read, write_table
+from cinemetrics.plans.tables import write_and_read, write_table
 from cinemetrics.session import run_dir
 from cinemetrics.sources import bson_dump, lines
 from cinemetrics.sources.catalog import Tables, read_typed, table_path
@@ -85,19 +84,17 @@ def dump_catalog_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def external_table(spark: SparkSession, root: str) -> DataFrame:
-    """The rating collection as a SQL table with an integer rating.
+    """The rating collection as the SQL table ``integer_ratings``: userid, movieid and rating as int.
 
-    An external table is registered over the stored files (no copy; dropping
-    it keeps the files) and a view narrows the rating toward zero, as an
-    integer-typed reader does.
+    The table is a session view over the stored files: nothing is copied, and dropping it leaves
+    the files.  Ratings are truncated toward zero.  A further call replaces the table.
     """
-    name = f"ratings_ext_{uuid.uuid4().hex[:8]}"
-    register_external(spark, name, table_path(root, "ratings"))
-    return spark.table(name).select(
+    Tables(spark, root).ratings().select(
         F.col("userid").cast("int").alias("userid"),
         F.col("movieid").cast("int").alias("movieid"),
         truncate_to_int("rating").alias("rating"),
-    )
+    ).createOrReplaceTempView("integer_ratings")
+    return spark.table("integer_ratings")
 
 
 def typed_scan(spark: SparkSession, root: str) -> DataFrame:

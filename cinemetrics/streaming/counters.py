@@ -97,8 +97,8 @@ def _newest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
     return max(_folder_ids(spark, _snapshots(out_dir), "through"), default=None)
 
 
-def latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The latest written row of every key (absolute values).
+def latest(spark: SparkSession, out_dir: str, keys: list[str], until: int | None = None) -> DataFrame:
+    """The latest written row of every key (absolute values), of batches up to ``until`` if given.
 
     Reads the newest snapshot (if any) and only the batch folders after it;
     partition pruning skips the folders the snapshot covers.
@@ -106,6 +106,8 @@ def latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     rows = spark.read.parquet(out_dir)
     value_cols = [c for c in rows.columns if c not in keys and c not in ("_batch", "batch_id")]
     through = _newest_snapshot(spark, out_dir)
+    if until is not None:
+        rows = rows.where(F.col("batch_id") <= until)
     if through is not None:
         snapshot = spark.read.parquet(f"{_snapshots(out_dir)}/through={through}")
         rows = rows.where(F.col("batch_id") > through).select(*keys, *value_cols, "_batch").unionByName(
@@ -122,16 +124,21 @@ def batches_since_snapshot(spark: SparkSession, out_dir: str) -> int:
 
 
 def compact(spark: SparkSession, out_dir: str, keys: list[str]) -> int | None:
-    """Write the current latest rows as a snapshot covering every batch written so far.
+    """Write the latest rows as a snapshot covering every batch before the newest one.
+
+    A batch starts only after the one before it is complete, but the newest may be half-written
+    after a crash and is written again on a restart, so no snapshot claims it.
 
     Later reads start from the snapshot instead of every batch folder.  The
     batch folders are kept (a replayed batch may still rewrite its own).
-    Returns the batch id the snapshot covers (None when nothing was written).
+    Returns the batch id the snapshot covers (None when there is nothing new to cover).
     """
-    through = max(_folder_ids(spark, out_dir, "batch_id"), default=None)
-    if through is None:
-        return None
-    current = latest(spark, out_dir, keys).withColumn("_batch", F.lit(through).cast("bigint"))
+    newest = max(_folder_ids(spark, out_dir, "batch_id"), default=0)
+    through = max((b for b in _folder_ids(spark, out_dir, "batch_id") if b < newest), default=None)
+    covered = _newest_snapshot(spark, out_dir)
+    if through is None or (covered is not None and covered >= through):
+        return covered
+    current = latest(spark, out_dir, keys, until=through).withColumn("_batch", F.lit(through).cast("bigint"))
     current.write.mode("overwrite").parquet(f"{_snapshots(out_dir)}/through={through}")
     return through
 

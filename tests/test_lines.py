@@ -115,3 +115,11 @@ def test_movie_lines(spark):
     assert got[5][4] == ["Drama", "", "comedy", ""]
     assert got[6][2] == "Spaces "
     assert [g[0] for g in got[7:]] == ["grammar", "grammar", "grammar", "blank"]
+
+
+def test_numbers_with_a_leftover_line_ending_are_rejected(spark):
+    # lines made up for the test
+    rows = [("f", i, line, None) for i, line in enumerate(["1::2::5::1000\r", "1::2::5::1000\r\r", "1::2::5\r::1000"])]
+    accepted, rejected = lines.parse_rating_lines(spark.createDataFrame(rows, schemas.RATING_LINES))
+    assert [r.line_no for r in accepted.collect()] == [0]
+    assert sorted(r.line_no for r in rejected.collect()) == [1, 2]

@@ -13,6 +13,7 @@ from cinemetrics import schemas
 from cinemetrics.operators import counters as batch_counters
 from cinemetrics.operators import stats
 from cinemetrics.sources import lines
+from cinemetrics.streaming import counters
 from cinemetrics.streaming.load import StreamingLoad
 
 UTC = dt.timezone.utc
@@ -81,3 +82,18 @@ def test_restart_counts_each_line_once(spark):
     assert (r0.lines, r0.accepted, r0.rejected, r0.late, r0.future) == (6, 4, 2, 2, 1)
     # Lines stamped five days before their file landed are kept, twice per file (a repeated line).
     assert load.ratings().where(F.col("movieid") == 20).count() == 8
+
+
+def test_a_snapshot_never_claims_the_newest_batch(spark, tmp_path):
+    # totals made up for the test; batch 1 is half-written when the snapshot is taken
+    out = str(tmp_path / "totals")
+
+    def write(batch, rows):
+        df = spark.createDataFrame([(*r, batch) for r in rows], "movieid long, n long, _batch long")
+        df.write.mode("overwrite").parquet(f"{out}/batch_id={batch}")
+
+    write(0, [(1, 1), (2, 1)])
+    write(1, [(1, 2)])
+    assert counters.compact(spark, out, ["movieid"]) == 0
+    write(1, [(1, 2), (3, 5)])
+    assert bag(counters.latest(spark, out, ["movieid"]).collect()) == bag([(1, 2), (2, 1), (3, 5)])
