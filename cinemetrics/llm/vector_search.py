@@ -122,24 +122,30 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
         ),
         "blocks",
     )
-    queries = rows.where(is_query).withColumn("part", F.pmod(F.xxhash64("row"), F.lit(-(-count // (QUERIES * 4)))))
+    last = rows.agg(F.max("block")).first()[0]
+    parts = -(-count // (QUERIES * 4))
+    queries = rows.where(is_query).withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts)))
     search = _searcher(axes, k)
     schema = "query long, query_id long, vec_id long, score long"
 
-    def met(asking: DataFrame, asked: DataFrame) -> DataFrame:
-        """Every part of the queries meets every block; both are copied once per partner."""
-        parts = queries.select("part").distinct()
-        numbers = asked.select(F.col("block").alias("with")).distinct()
-        left = asking.join(numbers)
-        right = asked.join(parts).select(F.col("block").alias("with_block"), F.col("part").alias("to"), *(F.col(x).alias(x) for x in ("vec_id", "vector", "row")))
+    def met(asking: DataFrame, low: int, high: int) -> DataFrame:
+        """Every part of the queries meets the blocks ``low`` to ``high``, in a task for each pair."""
+        left = asking.withColumn("with", F.explode(F.sequence(F.lit(low), F.lit(high))))
+        right = rows.where(F.col("block").between(low, high)).select(
+            F.col("block").alias("with_block"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("to"),
+            *(F.col(x).alias(x) for x in ("vec_id", "vector", "row")),
+        )
         return left.groupBy("part", "with").cogroup(right.groupBy("to", "with_block")).applyInPandas(search, schema)
 
     longest = stored(
-        _ranked(met(queries.withColumn("to_beat", F.lit(float("-inf"))), rows.where("block = 0")), k), "longest"
+        _ranked(met(queries.withColumn("to_beat", F.lit(float("-inf"))), 0, 0), k), "longest"
     )
     beat = longest.where(F.col("rank") == k).select(F.col("query").alias("row"), F.col("score").alias("to_beat"))
     asking = queries.join(beat, "row", "left").withColumn(
         "to_beat", F.coalesce(F.col("to_beat").cast("double"), F.lit(float("-inf")))
     )
-    others = met(asking, rows.where("block > 0"))
-    return _ranked(longest.drop("rank").union(others), k).select("query_id", "rank", "vec_id", "score")
+    found = longest.drop("rank")
+    if last > 0:
+        found = found.union(met(asking, 1, last))
+    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
