@@ -198,10 +198,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, words: int) ->
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, text) of the documents whose ids are in ``nodes(node)``.
+    """(node, text) of at least the documents whose ids are in ``nodes(node)``.
 
     A bit filter of fixed size, broadcast as at most ``FILTER_WORDS`` rows, first drops nearly all
-    other documents, so that their texts are not shuffled.  A full filter would only save less.
+    other documents, so that their texts are not shuffled.  A few others may pass; what joins the
+    texts to pairs takes no notice of them.  A full filter would only save less.
     """
     hashed = F.pmod(F.xxhash64("node"), F.lit(FILTER_WORDS * 64))
     bit = F.expr("shiftleft(1L, cast(hashed % 64 as int))")
@@ -209,8 +210,7 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     bits = nodes.select(hashed.alias("hashed")).groupBy(word).agg(F.bit_or(bit).alias("bits"))
     likely = docs.withColumnRenamed("doc_id", "node").withColumn("hashed", hashed).withColumn("bit", bit)
     likely = likely.withColumn("word", word).join(F.broadcast(bits), "word")
-    likely = likely.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("node", "text")
-    return likely.join(nodes, "node", "left_semi")
+    return likely.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("node", "text")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
