@@ -9,7 +9,8 @@ where signatures are sparse, long ones where they are dense.
 
 Two passes keep groups of thousands of copies cheap.  The first compares direct neighbours only,
 which connects most of a group.  The second looks further, but only across the components found.
-Candidates pass a 256-bit sketch test and are then confirmed on the full shingle sets.
+Candidates pass a test on a sketch, two bits of each MinHash value, and are then confirmed on the
+full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from cinemetrics.llm.components import components
 VALUES = 128  # MinHash values in a signature
 ORDERS = 16  # sorted orders, each starting with VALUES / ORDERS values of its own
 REACH = 64  # neighbours met in each order by the second pass
-SKETCH_BITS = 54  # differing sketch bits allowed: five deviations above the mean at 0.8
+DIFFERING = 37  # values whose sketches may differ: 4.5 deviations above the mean at 0.8
 FILTER_WORDS = 1 << 20  # 64-bit words of the filter that spares texts a shuffle
 PAIRS_PER_GROUP = 4000  # candidate pairs confirmed together
 
@@ -107,11 +108,12 @@ def _scanner(similarity: float, reach: int, also_ends: bool):
                 left = right - step
                 near = (order[left] == order[right]) & (component[left] != component[right])
                 left, right = left[near], right[near]
-                differing = np.bitwise_count(bits[left] ^ bits[right]).sum(axis=1)
+                unequal = bits[left] ^ bits[right]
+                differing = np.bitwise_count(unequal[:, :2] | unequal[:, 2:]).sum(axis=1)
                 alike = np.minimum(size[left], size[right]) >= similarity * np.maximum(
                     size[left], size[right]
                 )
-                alike &= differing <= SKETCH_BITS
+                alike &= differing <= DIFFERING
                 a, b = node[left[alike]], node[right[alike]]
                 if also_ends and step > 1:
                     a = b = np.unique(np.concatenate([a, b]))
