@@ -50,11 +50,13 @@ def distinct_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Ratings of movie ids no catalogue document has, per movie id."""
-    orphans = ratings.where(F.col("movieid").isNotNull()).join(
-        distinct_keys(movies, "movieid"), "movieid", "left_anti"
-    )
-    return orphans.groupBy("movieid").agg(
+    """Ratings of movie ids no catalogue document has, per movie id.
+
+    The missing ids are found among the distinct rated ids first.  They are few, so the ratings are
+    then cut down to them by a broadcast once adaptive execution has measured the list.
+    """
+    missing = distinct_keys(ratings, "movieid").join(distinct_keys(movies, "movieid"), "movieid", "left_anti")
+    return ratings.join(missing, "movieid", "left_semi").groupBy("movieid").agg(
         F.count(F.lit(1)).alias("row_count"), F.count_distinct("userid").alias("users")
     )
 
