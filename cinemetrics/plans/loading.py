@@ -2,7 +2,8 @@
 
 Each job takes the Spark session and the data root holding the stored
 tables, writes its tables into a fresh run folder inside the shared folder
-(``spark.checkpoint.dir``) and returns the stored result.  Loading never
+(``spark.checkpoint.dir``) and returns the stored result.  Jobs whose result
+the next run builds on also take the folder to write to.  Loading never
 loses rows to batching: every accepted line is written and every other line
 goes to a quarantine table.
 """
@@ -90,15 +91,16 @@ def movie_rejects(spark: SparkSession, root: str) -> DataFrame:
     return rejected
 
 
-def load_catalog_and_ratings(spark: SparkSession, root: str) -> DataFrame:
+def load_catalog_and_ratings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole loader over the line tables of ``root``: catalogue, ratings, counters, users, genres.
 
     Returns the loaded catalogue: one row per accepted movie line with
     ``ratings`` and ``total_rating`` from the accepted rating lines (NULL
-    when none).  See ``load_lines``.
+    when none).  The tables go to the folder ``out``; if it holds them already,
+    the job fails and changes nothing.  See ``load_lines``.
     """
     t = Tables(spark, root)
-    return load_lines(t.movie_lines(), t.rating_lines(), run_dir(spark, "load_catalog_and_ratings"))
+    return load_lines(t.movie_lines(), t.rating_lines(), out or run_dir(spark, "load_catalog_and_ratings"))
 
 
 def load_text_files(spark: SparkSession, movie_files: str, rating_files: str) -> DataFrame:
@@ -153,38 +155,55 @@ def appended_ratings(spark: SparkSession, root: str, out: str) -> DataFrame:
     return read_locations(spark, [t.path("ratings"), appended], schemas.RATINGS)
 
 
-def ratings_append(spark: SparkSession, root: str) -> DataFrame:
-    """Stored ratings plus one row per accepted rating line; nothing deduplicated."""
-    return appended_ratings(spark, root, run_dir(spark, "ratings_append"))
+def ratings_append(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Stored ratings plus one row per accepted rating line; nothing deduplicated.
+
+    ``table`` is the folder of a rating table that takes the new rows, so that later readers see
+    them.  Without it the table in ``root`` stays as it is, and only the result has the new rows.
+    """
+    work = run_dir(spark, "ratings_append")
+    if table is None:
+        return appended_ratings(spark, root, work)
+    parsed, _ = store_rating_lines(Tables(spark, root).rating_lines(), work)
+    write_table(parsed.select("userid", "movieid", "rating", "ts"), table, mode="append")
+    return spark.read.schema(schemas.RATINGS).parquet(table)
 
 
-def movie_counters(spark: SparkSession, root: str) -> DataFrame:
+def movie_counters(
+    spark: SparkSession, root: str, before: str | None = None, out: str | None = None
+) -> DataFrame:
     """Movie documents with counters incremented by the accepted rating lines.
 
     Lines of movies without a document are ignored (no upsert).  Writes the
-    whole updated catalogue as a new version.
+    whole updated catalogue as a new version into the folder ``out``.  A later
+    run that names this folder as ``before`` goes on from its counters.
     """
     t = Tables(spark, root)
-    out = run_dir(spark, "movie_counters")
+    out = out or run_dir(spark, "movie_counters")
+    movies = spark.read.parquet(f"{before}/movies") if before else t.movies()
     new = lines.accepted_ratings(lines.label_rating_lines(t.rating_lines()))
     deltas = counters.rating_deltas(new, "movieid", with_total=True)
     updated = counters.increment(
-        t.movies(), deltas, "movieid", {"ratings": "_n", "total_rating": "_s"}, upsert=False
+        movies, deltas, "movieid", {"ratings": "_n", "total_rating": "_s"}, upsert=False
     )
     stored = write_and_read(updated, f"{out}/movies", cluster_by=MOVIES_CLUSTER)
     return stored.select("_id", "movieid", "ratings", "total_rating")
 
 
-def user_counters(spark: SparkSession, root: str) -> DataFrame:
+def user_counters(
+    spark: SparkSession, root: str, before: str | None = None, out: str | None = None
+) -> DataFrame:
     """User documents with counters incremented by the accepted rating lines.
 
     Users seen for the first time are inserted with ``_id`` NULL (upsert).
+    ``before`` and ``out`` work as in ``movie_counters``.
     """
     t = Tables(spark, root)
-    out = run_dir(spark, "user_counters")
+    out = out or run_dir(spark, "user_counters")
+    users = spark.read.parquet(f"{before}/users") if before else t.users()
     new = lines.accepted_ratings(lines.label_rating_lines(t.rating_lines()))
     deltas = counters.rating_deltas(new, "userid", with_total=False)
-    updated = counters.increment(t.users(), deltas, "userid", {"ratings": "_n"}, upsert=True)
+    updated = counters.increment(users, deltas, "userid", {"ratings": "_n"}, upsert=True)
     return write_and_read(updated, f"{out}/users", cluster_by=USERS_CLUSTER)
 
 
