@@ -11,6 +11,10 @@ Two passes keep groups of thousands of copies cheap.  The first compares direct
 which connects most of a group.  The second looks further, but only across the components found.
 Candidates pass a test on a sketch, two bits of each MinHash value, and are then confirmed on the
 full shingle sets.
+
+More documents than a window holds may share the beginning of an order, such as thousands of edited
+copies that resemble only their original.  In such a crowd every document outside the largest
+component is compared with all others on the full sets.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ from cinemetrics.llm.components import components
 VALUES = 128  # MinHash values in a signature
 ORDERS = 16  # sorted orders, each starting with VALUES / ORDERS values of its own
 REACH = 64  # neighbours met in each order by the second pass
+SHARED = 4  # first values of an order that the documents of a crowd share
+BLOCK = 1000  # documents of a crowd that meet as many others in one step
 DIFFERING = 37  # values whose sketches may differ: 4.5 deviations above the mean at 0.8
 FILTER_WORDS = 1 << 20  # 64-bit words of the filter that spares texts a shuffle
 PAIRS_PER_GROUP = 4000  # candidate pairs confirmed together
@@ -215,6 +221,89 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return likely.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("node", "text")
 
 
+def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``left`` shares with each set of ``right``."""
+    sizes = [len(x) for x in (*left, *right)]
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    codes = np.unique(np.concatenate([*left, *right]), return_inverse=True)[1]
+    on_left = rows < len(left)
+    met = np.zeros((2, len(codes) + 1), bool)
+    met[0, codes[on_left]] = met[1, codes[~on_left]] = True
+    on_both = met.all(axis=0)
+    rows, codes = rows[on_both[codes]], (on_both.cumsum() - 1)[codes[on_both[codes]]]
+    order = np.argsort(codes)
+    rows, codes = rows[order], codes[order]
+    out = np.zeros((len(left), len(right)))
+    for start in range(0, int(on_both.sum()), 4096):
+        low, high = np.searchsorted(codes, [start, start + 4096])
+        table = np.zeros((len(sizes), 4096), np.float32)
+        table[rows[low:high], codes[low:high] - start] = 1
+        out += table[: len(left)] @ table[len(left) :].T
+    return out
+
+
+def _crowd_linker(percent: int, words: int):
+    def link(others: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        links = []
+        if len(others) and len(members):
+            left, right = ([shingles(x, words) for x in side["text"]] for side in (others, members))
+            both = _common(left, right)
+            sizes = np.array([len(x) for x in left])[:, None] + np.array([len(x) for x in right])
+            near = (both > 0) & (100 * both >= percent * (sizes - both))
+            a, b = others["node"].to_numpy(), members["node"].to_numpy()
+            own, met = others["component"].to_numpy(copy=True), members["component"].to_numpy(copy=True)
+            for i in range(len(a)):
+                at = np.flatnonzero(near[i] & (met != own[i]))
+                if len(at):  # one link to each component, which then counts as this one
+                    joined, first = np.unique(met[at], return_index=True)
+                    links += [(a[i], x) for x in b[at[first]]]
+                    met[np.isin(met, joined)] = own[i]
+                    own[np.isin(own, joined)] = own[i]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return link
+
+
+def _crowd_links(nodes: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """Links between the components of ``nodes`` inside crowds that exceed the window.
+
+    A crowd is dealt into blocks, and each block of documents outside its largest component meets
+    each block of the whole crowd.
+    """
+    width = 2 * VALUES // ORDERS
+    rows = nodes.select(
+        F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"), "node", "component", "signature"
+    ).select("node", "component", F.xxhash64(
+        "turn", F.substring("signature", F.col("turn") * width + 1, F.lit(2 * SHARED))
+    ).alias("crowd"))
+    crowds = rows.groupBy("crowd").agg(
+        F.count("*").alias("size"), F.min("component").alias("least"), F.max("component").alias("most")
+    ).where((F.col("size") > REACH + 1) & (F.col("least") < F.col("most")))
+    rows = stored(rows.join(crowds.select("crowd"), "crowd"), "crowds")
+    largest = rows.groupBy("crowd", "component").count().groupBy("crowd").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.ceil(F.sum("count") / BLOCK).alias("columns"),
+        F.ceil((F.sum("count") - F.max("count")) / BLOCK).alias("lines"),
+    )
+    texts = stored(_texts_of(docs, rows.select("node").distinct()), "crowd_texts")
+    rows = rows.join(F.broadcast(largest), "crowd")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        return rows.select(
+            "crowd", "node", "component", F.pmod(F.xxhash64("node"), F.col(own)).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other),
+        ).join(texts, "node").select(
+            *(F.col(x).alias(x) for x in ("crowd", "lines", "columns", "node", "component", "text"))
+        )
+
+    key = "crowd", "lines", "columns"
+    others = dealt(rows.where("component != largest"), "lines", "columns")
+    return others.groupBy(*key).cogroup(dealt(rows, "columns", "lines").groupBy(*key)).applyInPandas(
+        _crowd_linker(percent, words), "a long, b long"
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs(doc_id, text)``.
 
@@ -247,11 +336,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = stored(_confirmed(near.where("a < b"), texts, percent, words), "confirmed")
 
     first = components(links).withColumnRenamed("id", "node")
-    nodes = classes.join(texts.select("node").distinct(), "node", "left_semi").join(
-        first, "node", "left"
-    ).withColumn("component", F.coalesce("component", "node"))
-    wider = _neighbours(stored(nodes, "labelled"), percent / 100, REACH, False).where("a < b")
+    nodes = stored(
+        classes.join(first, "node", "left").withColumn("component", F.coalesce("component", "node")),
+        "labelled",
+    )
+    met = stored(nodes.join(texts.select("node").distinct(), "node", "left_semi"), "met")
+    wider = _neighbours(met, percent / 100, REACH, False).where("a < b")
     links = links.union(_confirmed(wider, texts, percent, words))
+    links = links.union(_crowd_links(nodes, docs, percent, words))
     found = components(links).withColumnRenamed("id", "node")
 
     groups = classes.select("set_key", "node").join(found, "node", "left").select(

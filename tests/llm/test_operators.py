@@ -58,6 +58,17 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert near_dups.near_duplicates(empty).count() == 0
 
 
+def test_copies_that_resemble_only_their_original_are_grouped(spark):
+    # edited copies made up for the test: 0.86 similar to document 0, about 0.75 to one another
+    random = np.random.default_rng(0)
+    rows = [(0, " ".join(f"w{i}" for i in range(200)))]
+    for copy in range(1, 2001):
+        edited = set(random.choice(200, 15, replace=False).tolist())
+        rows.append((copy, " ".join(f"c{copy}x{i}" if i in edited else f"w{i}" for i in range(200))))
+    found = near_dups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=1)
+    assert found.where("component_id = 0").count() == 2001
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = near_dups.without_near_duplicates(docs, words=2)
     assert kept.columns == docs.columns
