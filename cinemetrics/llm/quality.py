@@ -26,7 +26,7 @@ WORTH = 10  # poor documents that a cutoff must reject for each good one, by sha
 ERROR = 0.05  # chance that any rule in any stratum rejects more than that
 CUTOFFS = [round(0.98 * 0.85**i, 6) for i in range(30)]  # mildest first
 SHARES = ("symbols", "capitals", "exclamations", "repeated_lines", "repeated_words", "odd_lengths")
-ALL = "*"  # the stratum of all documents, for strata without cutoffs of their own
+ALL = "*"  # the stratum of all documents, whose cutoffs other strata may take over
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SPACE = b" \t\n\v\f\r"
@@ -103,31 +103,35 @@ def binomial_tail(count: int, total: int, rate: float) -> float:
     return min(tail, 1.0)
 
 
-def cutoff(good: np.ndarray, poor: np.ndarray, level: float) -> float:
+def cutoff(good: np.ndarray, poor: np.ndarray, level: float, general: float = math.inf) -> float:
     """The cutoff of one rule in one stratum, or infinity if none passes.
 
+    ``general`` is taken if no cutoff parts the stratum's own documents and this one passes there.
+
     ``good[i]`` and ``poor[i]`` count labelled documents above exactly the first i cutoffs when
     these are put in rising order.
     """
-    best, chosen = 0.0, math.inf
+    best, chosen, spare = 0.0, math.inf, math.inf
     above_good, above_poor = good[::-1].cumsum(), poor[::-1].cumsum()
     for i, value in enumerate(CUTOFFS):
         if binomial_tail(int(above_good[i]), int(good.sum()), REJECTED) > level:
             break
+        if value == general:
+            spare = general
         gain = above_poor[i] / max(poor.sum(), 1) - WORTH * above_good[i] / max(good.sum(), 1)
         if gain > best:
             best, chosen = gain, value
-    return chosen
+    return chosen if chosen < math.inf else spare
 
 
-def _chooser(level: float):
+def _chooser(level: float, general: list[float]):
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
         limits = []
         for rule in range(len(SHARES)):
             counts = np.zeros((2, len(CUTOFFS) + 1))
             own = rows[rows["rule"] == rule]
             np.add.at(counts, (own["quality"].to_numpy(), own["step"].to_numpy()), own["count"].to_numpy())
-            limits.append(cutoff(counts[1], counts[0], level))
+            limits.append(cutoff(counts[1], counts[0], level, general[rule]))
         return pd.DataFrame({"stratum": [rows["stratum"].iloc[0]], "limits": [limits]})
 
     return choose
@@ -147,9 +151,15 @@ def cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
     ).withColumn("step", F.size(F.filter(rising, lambda x: x < F.col("share"))))
     counts = stored(steps.groupBy("stratum", "rule", "quality", "step").count(), "rule_counts")
     tests = max(1, counts.select("stratum").distinct().count()) * len(SHARES)
-    return counts.groupBy("stratum").applyInPandas(
-        _chooser(ERROR / tests), "stratum string, limits array<double>"
-    )
+
+    def chosen(part: DataFrame, general: list[float]) -> DataFrame:
+        return part.groupBy("stratum").applyInPandas(
+            _chooser(ERROR / tests, general), "stratum string, limits array<double>"
+        )
+
+    none = [math.inf] * len(SHARES)
+    general = chosen(counts.where(F.col("stratum") == ALL), none).first()
+    return chosen(counts.where(F.col("stratum") != ALL), general.limits if general else none)
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -157,8 +167,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang")
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated three-word windows.
     ``kept`` is false for those and for documents over a cutoff of their stratum, the column named
-    ``stratum``.  A stratum in which no cutoff of a rule passes its test uses the cutoff for all
-    documents together, if that one passes.
+    ``stratum``.  A stratum without a cutoff of its own for a rule uses the one for all documents
+    together if that passes the test on the stratum's good documents; else the rule is off there.
     """
     measured = stored(
         docs.select(
@@ -170,16 +180,10 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang")
         "measured",
     )
     chosen = stored(cutoffs(measured, labels), "cutoffs")
-    general = chosen.where(F.col("stratum") == ALL).select("limits").first()
-    general = F.array(*(F.lit(x) for x in (general.limits if general else [math.inf] * len(SHARES))))
-    own = chosen.where(F.col("stratum") != ALL)
     broken = F.expr("sequence(0, size(shares) - 1)")
-    judged = measured.join(own, "stratum", "left").withColumn("general", general).withColumn(
-        "broken", F.filter(broken, lambda i: F.element_at("shares", i + 1) > F.coalesce(
-            F.when(F.element_at("limits", i + 1) < math.inf, F.element_at("limits", i + 1)),
-            F.element_at("general", i + 1),
-        ))
-    )
+    judged = measured.join(chosen, "stratum", "left").withColumn("broken", F.filter(
+        broken, lambda i: F.element_at("shares", i + 1) > F.coalesce(F.element_at("limits", i + 1), F.lit(math.inf))
+    ))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     names = F.array(*map(F.lit, SHARES))
     return judged.withColumn("base_failed", failed).select(

@@ -142,6 +142,18 @@ def test_quality_counts_and_cutoffs(spark, docs, empty):
     assert quality.quality_verdicts(empty, labels).count() == 0
 
 
+def test_a_rule_without_proof_in_a_language_is_off_there(spark):
+    # texts made up for the test: poor English and good Danish ones are in capitals; French has no poor labels
+    plain = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, plain, "en", 1) for i in range(1500)] + [(2000 + i, plain.upper(), "en", 0) for i in range(100)]
+    rows += [(3000 + i, plain.upper(), "da", 1) for i in range(10)]
+    rows += [(4000 + i, plain, "fr", 1) for i in range(400)] + [(5000, plain.upper(), "fr", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    verdicts = quality.quality_verdicts(table, table.select("doc_id", "quality"))
+    kept = {r.doc_id for r in verdicts.where("kept").collect()}
+    assert kept == {r[0] for r in rows if r[3] == 1}
+
+
 def test_toxicity_learns_words_and_ignores_groups(spark, docs, empty):
     # insults and group names made up or chosen for the test
     rows, labels = [], []
