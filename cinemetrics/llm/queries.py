@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetrics.llm import (
+    chat_format,
+    divergence,
     line_dedup,
     merge_dropout,
     near_dups,
     packing,
+    phrases,
     private_data,
     quality,
     sharding,
@@ -105,3 +108,26 @@ def nearest_embeddings(spark: SparkSession, data_root: str) -> DataFrame:
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("vector"),
     )
     return vector_search.top_products(vectors, "vec_id % 20 = 0", k=20)
+
+
+def collocated_phrases(spark: SparkSession, data_root: str) -> DataFrame:
+    """Phrases of ``documents`` that stand together more often than their words suggest."""
+    return phrases.collocations(table(spark, data_root, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_root: str) -> DataFrame:
+    """How far the sources of ``documents`` differ in the words they use, and by which."""
+    return divergence.divergence(table(spark, data_root, "documents"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Sizes and checksums of formatted conversations, as read back from the formatted text."""
+    chats = chat_format.conversations(chat_format.format_chats(turns))
+    read = chats.withColumn("turns", chat_format.read_turns(F.col("formatted")))
+    lines = F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n")))
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"), "in_order",
+    )
