@@ -61,10 +61,16 @@ def _gap(p, q):
     return (p - q) * (p - q) // q
 
 
+def _side(rows: pa.Table) -> dict:
+    """The one row of a source in a pair; its lists as arrays."""
+    arrays = {name: rows[name].combine_chunks().flatten().to_numpy() for name in ("ids", "shares")}
+    return arrays | {name: rows[name][0].as_py() for name in ("lang", "source", "absent", "terms")}
+
+
 def _price_pair(left: pa.Table, right: pa.Table) -> pa.Table:
     """What each of two sources costs under the other one's shares, over one block of terms."""
-    short, long = sorted((left.to_pylist()[0], right.to_pylist()[0]), key=lambda side: len(side["ids"]))
-    (a, p), (b, q) = ((np.array(side["ids"], np.int32), np.array(side["shares"], np.int64)) for side in (short, long))
+    short, long = sorted((_side(left), _side(right)), key=lambda side: len(side["ids"]))
+    a, p, b, q = short["ids"], short["shares"], long["ids"], long["shares"]
     # Both arrays rise, so each search can go on from where the one before it ended.
     at = np.searchsorted(b, a)
     both = at < len(b)
