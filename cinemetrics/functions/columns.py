@@ -54,10 +54,15 @@ def strip_one_cr(c: str | Column = "line") -> Column:
     return F.regexp_replace(col(c), r"\r\z", "")
 
 
+def utc_day(c: str | Column = "ts") -> Column:
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_micros(col(c)) / F.lit(86_400_000_000))
+    return F.date_from_unix_date(days.cast("int"))
+
+
 def utc_year(c: str | Column = "ts") -> Column:
     """Calendar year of an instant in UTC, whatever the session time zone."""
-    days = F.floor(F.unix_micros(col(c)) / F.lit(86_400_000_000))
-    return F.year(F.date_from_unix_date(days.cast("int")))
+    return F.year(utc_day(c))
 
 
 def dot(a: str | Column, b: str | Column, rank: int) -> Column:
