@@ -13,7 +13,7 @@ from cinemetrics.operators import audits, genres, stats
 from cinemetrics.plans.loading import INGEST_MOVIES_SQL, MOVIES_CLUSTER, RATINGS_CLUSTER, USERS_CLUSTER
 from cinemetrics.plans.tables import write_and_read, write_table
 from cinemetrics.session import run_dir
-from cinemetrics.sources import bson_dump, lines
+from cinemetrics.sources import bson_dump, bson_export, lines
 from cinemetrics.sources.catalog import Tables, read_typed, table_path
 
 log = logging.getLogger(__name__)
@@ -76,6 +76,14 @@ def dump_restore(spark: SparkSession, root: str) -> DataFrame:
     return write_and_read(bson_dump.restore_collection(docs), f"{out}/movies", cluster_by=MOVIES_CLUSTER)
 
 
+def dump_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the movie collection as dump files into the folder ``out``; return each document's bytes."""
+    work = run_dir(spark, "dump_export")
+    documents = write_and_read(bson_export.encoded_documents(Tables(spark, root).movies()), f"{work}/documents")
+    bson_export.write_dump(documents, out or f"{work}/dump")
+    return documents
+
+
 def dump_catalog_diff(spark: SparkSession, root: str) -> DataFrame:
     """Movie ids found only in the dump files, or only in the catalogue."""
     dumped = decoded_dump(spark, root).select("movieid")
