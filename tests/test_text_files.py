@@ -62,3 +62,19 @@ def test_loader_from_text_files(spark):
         f.write("1::10::5::1000000000\n2::10::4::1000000001\n2::99::3::1000000002\n")
     loaded = {r.movieid: (r.ratings, r.total_rating) for r in load_text_files(spark, movies_dir, ratings_dir).collect()}
     assert loaded == {10: (2, 9.0), 20: (None, None)}
+
+
+def test_large_file_is_numbered_across_its_splits(spark, tmp_path):
+    text = "".join(f"line {i}{' é' * (i % 7)}{chr(13) if i % 3 else ''}\n" for i in range(5000)) + "\n\nno newline at the end"
+    (tmp_path / "large.dat").write_bytes(text.encode())
+    (tmp_path / "small.dat").write_bytes("\ufeffa\n\nb\n".encode())
+    (tmp_path / "empty.dat").write_bytes(b"")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        df = read_text_lines(spark, str(tmp_path))
+        found = {(r.path.rsplit("/", 1)[1], r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    want = {("large.dat", i): line for i, line in enumerate(text.split("\n"), 1)}
+    assert found == want | {("small.dat", 1): "\ufeffa", ("small.dat", 2): "", ("small.dat", 3): "b"}
