@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from cinemetrics import schemas
 from cinemetrics.functions.columns import truncate_to_int
 from cinemetrics.operators import audits, genres, stats
+from cinemetrics.plans.database import Database
 from cinemetrics.plans.loading import INGEST_MOVIES_SQL, MOVIES_CLUSTER, RATINGS_CLUSTER, USERS_CLUSTER
-from cinemetrics.plans.tables import write_and_read, write_table
+from cinemetrics.plans.tables import insert_into, write_and_read, write_table
 from cinemetrics.session import run_dir
 from cinemetrics.sources import bson_dump, bson_export, lines
-from cinemetrics.sources.catalog import Tables, read_typed, table_path
+from cinemetrics.sources.catalog import Tables, conform, read_typed, table_path
 
 log = logging.getLogger(__name__)
 
@@ -110,32 +111,62 @@ def typed_scan(spark: SparkSession, root: str) -> DataFrame:
     return read_typed(spark, table_path(root, "ratings"), schemas.RATINGS, {"movieid": "int", "rating": "double"})
 
 
-def clustered_ratings(spark: SparkSession, root: str, cluster_by: tuple[str, ...], name: str) -> str:
-    """Write the ratings laid out for keyed reads on ``cluster_by``; return the location."""
-    return write_table(Tables(spark, root).ratings(), f"{run_dir(spark, name)}/ratings", cluster_by=cluster_by)
+def laid_out(db: Database, name: str, rows: DataFrame, cluster_by: tuple[str, ...]) -> DataFrame:
+    """The table ``name`` of ``db``, clustered for keyed reads; only the first call writes it."""
+    return db.table(name) if db.has(name) else db.replace(name, rows, cluster_by)
 
 
-def user_rating_lookup(spark: SparkSession, root: str, userid: int = 1) -> DataFrame:
-    """Every rating of one user, read from ratings clustered by (userid, movieid).
+def user_rating_lookup(spark: SparkSession, root: str, userid: int = 1, database: str | None = None) -> DataFrame:
+    """Every rating of one user, read from the ratings that ``database`` holds clustered by user.
 
-    Also lays out movies by movieid and users by userid.  The lookup filter
-    reaches the Parquet scan, which skips row groups by their min/max statistics.
+    The first lookup lays out ratings, movies and users; further ones only read.  The filter reaches
+    the Parquet scan, which skips row groups by their min/max statistics.
     """
-    t = Tables(spark, root)
-    path = clustered_ratings(spark, root, RATINGS_CLUSTER, "user_rating_lookup")
-    base = path.rsplit("/", 1)[0]
-    write_table(t.movies(), f"{base}/movies", cluster_by=MOVIES_CLUSTER)
-    write_table(t.users(), f"{base}/users", cluster_by=USERS_CLUSTER)
-    return spark.read.schema(schemas.RATINGS).parquet(path).where(F.col("userid") == F.lit(userid))
+    t, db = Tables(spark, root), Database(spark, database)
+    laid_out(db, "movies", t.movies(), MOVIES_CLUSTER)
+    laid_out(db, "users", t.users(), USERS_CLUSTER)
+    return laid_out(db, "ratings_by_user", t.ratings(), RATINGS_CLUSTER).where(F.col("userid") == F.lit(userid))
 
 
-def movie_rating_lookup(spark: SparkSession, root: str, movieid: int = 1) -> DataFrame:
-    """Every rating of one movie, read from ratings clustered by (movieid, userid).
+def movie_rating_lookup(spark: SparkSession, root: str, movieid: int = 1, database: str | None = None) -> DataFrame:
+    """Every rating of one movie, read from the ratings that ``database`` holds clustered by movie.
 
     The second clustering column splits a hot movie over several files.
     """
-    path = clustered_ratings(spark, root, ("movieid", "userid"), "movie_rating_lookup")
-    return spark.read.schema(schemas.RATINGS).parquet(path).where(F.col("movieid") == F.lit(movieid))
+    ratings = Tables(spark, root).ratings()
+    by_movie = laid_out(Database(spark, database), "ratings_by_movie", ratings, ("movieid", "userid"))
+    return by_movie.where(F.col("movieid") == F.lit(movieid))
+
+
+def inserted_documents(documents: DataFrame, rated: DataFrame, key: str) -> DataFrame:
+    """``rated`` rows whose ``key`` has no document yet, each with a new ``_id``.
+
+    The id is made from the collection's key and its value, so a repeated or restarted insert gives
+    the same one.  Its 96 bits set it apart from all others.
+    """
+    missing = rated.join(documents.select(key).distinct(), key, "left_anti")
+    return missing.withColumn("_id", F.substring(F.md5(F.concat(F.lit(f"{key}:"), F.col(key).cast("string"))), 1, 24))
+
+
+def complete_collections(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Insert a document for every user and movie that has ratings but none; return what was inserted.
+
+    The documents are appended to ``users`` and ``movies`` of ``database``, which start as copies of
+    those in ``root``.  A further run finds them there and inserts nothing.
+    """
+    t, db, work = Tables(spark, root), Database(spark, database), run_dir(spark, "complete_collections")
+    rated = {
+        "users": ("userid", stats.row_counts(t.ratings(), "userid", "ratings")),
+        "movies": ("movieid", t.ratings().where("movieid IS NOT NULL").groupBy("movieid").agg(
+            F.count("rating").alias("ratings"), F.sum("rating").alias("total_rating"))),
+    }
+    inserted = []
+    for name, (key, counted) in rated.items():
+        documents = laid_out(db, name, t.read(name), (key,))
+        new = write_and_read(inserted_documents(documents, counted, key), f"{work}/{name}")
+        insert_into(conform(new, documents.schema), db.full(name))
+        inserted.append(new.select(F.lit(name).alias("collection"), F.col(key).alias("id"), "_id", "ratings"))
+    return inserted[0].union(inserted[1])
 
 
 def duplicate_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -300,3 +331,12 @@ CATALOG_CONFLICTS_SQL = f"""
 SELECT movieid, count(DISTINCT (title, year, genres)) AS versions, count(*) AS lines
 FROM ({INGEST_MOVIES_SQL}) GROUP BY movieid HAVING count(DISTINCT (title, year, genres)) >= 2
 """
+
+# New ids are made from the key, as in the job.
+COMPLETE_COLLECTIONS_SQL = """
+SELECT 'users' AS collection, userid AS id, substr(md5('userid:' || userid), 1, 24) AS _id, count(*) AS ratings
+FROM ratings WHERE userid IS NOT NULL AND userid NOT IN (SELECT userid FROM users) GROUP BY userid
+UNION ALL
+SELECT 'movies', movieid, substr(md5('movieid:' || movieid), 1, 24), count(rating)
+FROM ratings WHERE movieid IS NOT NULL AND movieid NOT IN (SELECT movieid FROM movies) GROUP BY movieid
+"""
