@@ -66,9 +66,9 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(0).to_pylist()
         names = [sorted(_GROUP_OF.keys() & _WORD.findall((x or "").lower())) for x in texts]
-        columns = [pa.array([features(x, of_word) for x in texts], pa.list_(pa.int32())), batch.column(1)]
+        columns = [pa.array([features(x, of_word) for x in texts], pa.list_(pa.int32())), *batch.columns[1:]]
         yield pa.RecordBatch.from_arrays(
-            [*columns, pa.array(names, pa.list_(pa.string()))], ["features", "toxic", "names"]
+            [*columns, pa.array(names, pa.list_(pa.string()))], ["features", "toxic", "doc_id", "names"]
         )
 
 
@@ -116,22 +116,32 @@ def fit(examples: list[np.ndarray], toxic: np.ndarray, names: list[list[str]]) -
     return weights
 
 
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weights fitted on all rows of a partition."""
+    schema = pa.schema([("features", pa.list_(pa.int32())), ("toxic", pa.int32()), ("names", pa.list_(pa.string()))])
+    rows = pa.Table.from_batches([batch.select(schema.names).cast(schema) for batch in batches], schema)
+    examples = [x.values.to_numpy() for x in rows["features"]]
+    weights = fit(examples, rows["toxic"].to_numpy().astype(float), rows["names"].to_pylist())
+    yield pa.record_batch([pa.array([weights.tobytes()])], ["weights"])
+
+
 def train(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Fit on ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
     At most ``SAMPLE`` labelled documents are used, chosen by a hash of their id; of several labels
-    of a document the highest counts.  Only the sampled ids and their features reach the driver.
+    of a document the highest counts.  One task gets the sample and fits the weights; only these reach
+    the driver.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("toxic")
     )
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
-    rows = texts.mapInArrow(
-        _featurize, "features array<int>, toxic int, names array<string>"
-    ).toArrow()
-    examples = [x.values.to_numpy() for x in rows["features"]]
-    return fit(examples, rows["toxic"].to_numpy().astype(float), rows["names"].to_pylist())
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic", "doc_id")
+    rows = texts.mapInArrow(_featurize, "features array<int>, toxic int, doc_id long, names array<string>")
+    # The order of the examples matters a little, so it must not depend on the shuffle.
+    fitted = rows.repartition(1).sortWithinPartitions("doc_id", "features").mapInArrow(_fit_sample, "weights binary")
+    learned = fitted.first()
+    return np.frombuffer(learned[0]) if learned else fit([], np.zeros(0), [])
 
 
 def _scorer(weights):
