@@ -94,7 +94,7 @@ def _profiler(words: int):
 
 
 def _scanner(similarity: float, reach: int, also_ends: bool):
-    """Pair each row with its next ``reach`` rows of the same order and another component.
+    """Pair each row with its next ``reach`` rows of the same order, another component and another crowd.
 
     ``also_ends`` makes this the first pass: it pairs direct neighbours only, and for pairs further
     apart returns just the ids, as pairs of an id with itself.
@@ -103,16 +103,17 @@ def _scanner(similarity: float, reach: int, also_ends: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail: list[np.ndarray] = []
         for batch in batches:
-            rows = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)]
-            bits = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64).reshape(-1, 4)
+            rows = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(5)]
+            bits = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint64).reshape(-1, 4)
             rows = [np.concatenate(x) for x in zip(tail, [*rows, bits])] if tail else [*rows, bits]
-            order, node, component, size, bits = rows
+            order, node, component, crowd, size, bits = rows
             old = len(node) - batch.num_rows
             first, second = [], []
             for step in range(1, min(reach, len(node) - 1) + 1):
                 right = np.arange(max(old, step), len(node))
                 left = right - step
                 near = (order[left] == order[right]) & (component[left] != component[right])
+                near &= crowd[left] != crowd[right]
                 left, right = left[near], right[near]
                 unequal = bits[left] ^ bits[right]
                 differing = np.bitwise_count(unequal[:, :2] | unequal[:, 2:]).sum(axis=1)
@@ -133,10 +134,12 @@ def _scanner(similarity: float, reach: int, also_ends: bool):
     return scan
 
 
-def _neighbours(nodes: DataFrame, similarity: float, reach: int, also_ends: bool) -> DataFrame:
+def _neighbours(
+    nodes: DataFrame, similarity: float, reach: int, also_ends: bool, crowds: DataFrame | None = None
+) -> DataFrame:
     """Candidate pairs (a, b) from all sorted orders of ``nodes``.
 
-    The orders are range-partitioned and sorted as one table.  Two neighbours that a partition
+    Pairs inside one of the given ``crowds(turn, node, crowd)`` are left out.  The orders are range-partitioned and sorted as one table.  Two neighbours that a partition
     boundary parts in one order meet in the others.
     """
     width = 2 * VALUES // ORDERS
@@ -147,11 +150,16 @@ def _neighbours(nodes: DataFrame, similarity: float, reach: int, also_ends: bool
         F.col("turn").cast("byte").alias("turn"), "node", "component", "n_shingles", "sketch",
         F.substring("signature", F.col("turn") * width + 1, F.lit(width)).alias("prefix"),
     )
+    if crowds is None:
+        rows = rows.withColumn("crowd", F.col("node"))
+    else:  # a row outside all crowds is one of its own
+        rows = rows.join(crowds.select("turn", "node", "crowd"), ["turn", "node"], "left")
+        rows = rows.withColumn("crowd", F.coalesce("crowd", "node"))
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.repartitionByRange(parts, "turn", "prefix", "node")
         .sortWithinPartitions("turn", "prefix", "node")
-        .select("turn", "node", "component", "n_shingles", "sketch")
+        .select("turn", "node", "component", "crowd", "n_shingles", "sketch")
         .mapInArrow(_scanner(similarity, reach, also_ends), "a long, b long")
         .distinct()
     )
@@ -197,8 +205,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, words: int) ->
         return F.pmod(F.xxhash64(name), F.lit(side))
 
     pairs = pairs.select("a", "b", (block("a") * side + block("b")).alias("block"))
-    ends = pairs.select("block", F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed = ends.join(texts, "node").select(F.col("block").alias("place"), "node", "text")
+    ends = [pairs.select("block", F.col(end).alias("node")).distinct() for end in ("a", "b")]
+    needed = ends[0].union(ends[1]).distinct().join(texts, "node").select(F.col("block").alias("place"), "node", "text")
     return (
         pairs.groupBy("block").cogroup(needed.groupBy("place"))
         .applyInPandas(_confirmer(percent, words), "a long, b long")
@@ -264,22 +272,29 @@ def _crowd_linker(percent: int, words: int):
     return link
 
 
-def _crowd_links(nodes: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """Links between the components of ``nodes`` inside crowds that exceed the window.
+def _crowds(nodes: DataFrame) -> DataFrame:
+    """(turn, node, component, crowd) of the crowds that exceed the window and are not linked yet.
 
-    A crowd is dealt into blocks, and each block of documents outside its largest component meets
-    each block of the whole crowd.
+    A crowd shares the beginning of its signatures in one of the orders.
     """
     width = 2 * VALUES // ORDERS
     rows = nodes.select(
         F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"), "node", "component", "signature"
-    ).select("node", "component", F.xxhash64(
+    ).select(F.col("turn").cast("byte").alias("turn"), "node", "component", F.xxhash64(
         "turn", F.substring("signature", F.col("turn") * width + 1, F.lit(2 * SHARED))
     ).alias("crowd"))
     crowds = rows.groupBy("crowd").agg(
         F.count("*").alias("size"), F.min("component").alias("least"), F.max("component").alias("most")
     ).where((F.col("size") > REACH + 1) & (F.col("least") < F.col("most")))
-    rows = stored(rows.join(crowds.select("crowd"), "crowd"), "crowds")
+    return stored(rows.join(crowds.select("crowd"), "crowd"), "crowds")
+
+
+def _crowd_links(rows: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """Links between the components inside each of the crowds ``rows(node, component, crowd)``.
+
+    A crowd is dealt into blocks, and each block of documents outside its largest component meets
+    each block of the whole crowd.
+    """
     largest = rows.groupBy("crowd", "component").count().groupBy("crowd").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"),
         F.ceil(F.sum("count") / BLOCK).alias("columns"),
@@ -335,15 +350,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = stored(_texts_of(docs, ends), "texts")
     links = stored(_confirmed(near.where("a < b"), texts, percent, words), "confirmed")
 
-    first = components(links).withColumnRenamed("id", "node")
-    nodes = stored(
-        classes.join(first, "node", "left").withColumn("component", F.coalesce("component", "node")),
-        "labelled",
-    )
-    met = stored(nodes.join(texts.select("node").distinct(), "node", "left_semi"), "met")
-    wider = _neighbours(met, percent / 100, REACH, False).where("a < b")
+    def labelled(links: DataFrame) -> DataFrame:
+        """All classes with the component that the links so far put them in."""
+        found = components(links).withColumnRenamed("id", "node")
+        return stored(
+            classes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "labelled"
+        )
+
+    # Crowds are compared in full first.  The window then has to find only what links their members
+    # to others, and no pair inside a crowd.
+    crowds = _crowds(labelled(links))
+    links = stored(links.union(_crowd_links(crowds, docs, percent, words)), "confirmed")
+    met = stored(labelled(links).join(texts.select("node").distinct(), "node", "left_semi"), "met")
+    wider = _neighbours(met, percent / 100, REACH, False, crowds).where("a < b")
     links = links.union(_confirmed(wider, texts, percent, words))
-    links = links.union(_crowd_links(nodes, docs, percent, words))
     found = components(links).withColumnRenamed("id", "node")
 
     groups = classes.select("set_key", "node").join(found, "node", "left").select(
