@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from itertools import combinations
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,26 +22,25 @@ from pyspark.sql import functions as F
 from cinemetrics.llm.common import stored, tokenizer_file
 
 BLOCK = 100_000  # pieces packed together in one task
-SEARCH_STEPS = 2000  # exchanges tried in a block before the search ends
 END_ID = 2  # token that ends every document
+SPECIAL = {"<|endoftext|>": 50256}  # strings that are a token of their own
 
 # How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _encoder(path: str) -> tiktoken.Encoding:
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+def _encoder(vocabulary: bytes) -> tiktoken.Encoding:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
-def _cutter(path: str, length: int):
+def _cutter(vocabulary, length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(path)
+        encoder = _encoder(vocabulary.value)
         for batch in batches:
             rows, pieces, starts, ids = [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                tokens = np.array([*encoder.encode_ordinary(text or ""), END_ID], "<u4")
+                tokens = np.array([*encoder.encode(text or "", allowed_special="all"), END_ID], "<u4")
                 start = 0
                 for piece, end in enumerate(range((len(tokens) - 1) % length + 1,
                                                   len(tokens) + 1, length)):
@@ -64,9 +63,10 @@ def token_pieces(docs: DataFrame, length: int = 1024, tokenizers: str | None = N
     token 2; a NULL or empty text is that token alone.  Of a cut document the first piece may be
     shorter, all others are full.  ``tokenizers`` is the folder of the vocabulary file.
     """
-    path = tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
+    with open(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers), "rb") as file:
+        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _cutter(path, length), "doc_id long, piece int, start long, ids binary"
+        _cutter(vocabulary, length), "doc_id long, piece int, start long, ids binary"
     )
 
 
@@ -86,47 +86,89 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return [content for contents in by_room for content in contents]
 
 
-def _gain(lengths: list[int], giver: list[int], other: list[int], room: int):
-    """What ``giver`` can hand to ``other`` for at most one item in return, filling it most.
+class _Openings:
+    """What underfull bins can take, by the length of what would come in.
 
-    Returns the added length, the items given and those taken back, or None.
+    A bin takes a length of up to its room, or up to its room and the item that it gives back.
     """
-    best = None
-    singles = [((i,), lengths[i]) for i in giver]
-    pairs = [((i, j), lengths[i] + lengths[j]) for i, j in combinations(giver[:40], 2)]
-    for back, size in [((), 0), *(((i,), lengths[i]) for i in other)]:
-        for given, length in singles if not back else singles + pairs:
-            if 0 < length - size <= room and (best is None or length - size > best[0]):
-                best = length - size, given, back
-    return best
 
-
-def local_search(lengths: list[int], bins: list[list[int]], capacity: int, steps: int) -> list[list[int]]:
+    def __init__(self, capacity: int):
+        self.bins: list[dict[int, dict[int, None]]] = [{} for _ in range(capacity + 1)]
+        self.least_back = np.full(capacity + 1, capacity + 1)  # for each length: the shortest item given back
+
+    def add(self, number: int, room: int, sizes: set[int]) -> None:
+        for back in {0, *sizes}:
+            self.bins[room + back].setdefault(back, {})[number] = None
+            self.least_back[room + back] = min(self.least_back[room + back], back)
+
+    def remove(self, number: int, room: int, sizes: set[int]) -> None:
+        for back in {0, *sizes}:
+            found = self.bins[room + back]
+            del found[back][number]
+            if not found[back]:
+                del found[back]
+                self.least_back[room + back] = min(found, default=len(self.bins))
+
+    def best(self, offered: np.ndarray) -> tuple[int, int, int] | None:
+        """The offered length that adds most to a bin, that bin, and the length that it gives back."""
+        least = np.minimum.accumulate(self.least_back[::-1])[::-1][offered]
+        at = int(np.argmax(offered - least))
+        given, back = int(offered[at]), int(least[at])
+        if back >= given:
+            return None
+        closest = given + int(np.argmax(self.least_back[given:] == back))
+        return given, next(iter(self.bins[closest][back])), back
+
+
+def local_search(lengths: list[int], bins: list[list[int]], capacity: int) -> list[list[int]]:
     """Empty bins by moves and by one-for-one and two-for-one exchanges between underfull bins.
 
-    The emptiest bin gives to the fullest bin that can take more, which raises the sum of squared
-    fills with every step.  The search ends when no exchange helps or after ``steps`` steps.
+    The emptiest bin gives to the bin that can take most from it, which raises the sum of squared
+    fills with every step.  The search ends when no bin can give anything to a fuller one.
     """
-    fills = {k: sum(lengths[i] for i in content) for k, content in enumerate(bins)}
-    open_bins = sorted((k for k in fills if fills[k] < capacity), key=lambda k: fills[k])
-    while len(open_bins) > 1 and steps > 0:
-        giver, helped = open_bins[0], False
-        for other in reversed(open_bins[1:]):
-            steps -= 1
-            found = _gain(lengths, bins[giver], bins[other], capacity - fills[other])
-            if found:
-                added, given, back = found
-                bins[giver] = [i for i in bins[giver] if i not in given] + list(back)
-                bins[other] = [i for i in bins[other] if i not in back] + list(given)
-                fills[giver] -= added
-                fills[other] += added
+    bins = [list(content) for content in bins]
+    fills = [sum(lengths[i] for i in content) for content in bins]
+
+    def sizes(number: int) -> set[int]:
+        return {lengths[i] for i in bins[number]}
+
+    def take(number: int, size: int) -> int:
+        return bins[number].pop(next(at for at, i in enumerate(bins[number]) if lengths[i] == size))
+
+    helped = True
+    while helped:
+        helped, openings = False, _Openings(capacity)
+        waiting = [(fill, number) for number, fill in enumerate(fills) if 0 < fill < capacity]
+        for fill, number in waiting:
+            openings.add(number, capacity - fill, sizes(number))
+        heapify(waiting)
+        while waiting:
+            fill, giver = heappop(waiting)
+            if fill != fills[giver]:
+                continue  # it has taken something since and waits with its new fill
+            openings.remove(giver, capacity - fill, sizes(giver))
+            while bins[giver]:
+                own = [lengths[i] for i in bins[giver]]
+                single = sorted(set(own))
+                parts = {size: (size,) for size in single}
+                for at, one in enumerate(single):
+                    for two in single[at if own.count(one) > 1 else at + 1 :]:
+                        if one + two <= capacity:
+                            parts.setdefault(one + two, (one, two))
+                found = openings.best(np.fromiter(parts, np.int64, len(parts)))
+                if not found:
+                    break
+                given, other, back = found
+                openings.remove(other, capacity - fills[other], sizes(other))
+                returned = [take(other, back)] if back else []
+                bins[other] += [take(giver, size) for size in parts[given]]
+                bins[giver] += returned
+                fills[giver] -= given - back
+                fills[other] += given - back
+                if fills[other] < capacity:
+                    openings.add(other, capacity - fills[other], sizes(other))
+                    heappush(waiting, (fills[other], other))
                 helped = True
-                break
-            if steps <= 0:
-                break
-        if not helped:
-            open_bins.pop(0)  # nothing in this bin can move
-        open_bins = sorted((k for k in open_bins if 0 < fills[k] < capacity), key=lambda k: fills[k])
     return [content for content in bins if content]
 
 
@@ -137,7 +179,7 @@ def _packer(capacity: int):
             return
         rows = pa.Table.from_batches(held)
         lengths = rows["length"].to_pylist()
-        bins = local_search(lengths, best_fit(lengths, capacity), capacity, SEARCH_STEPS)
+        bins = local_search(lengths, best_fit(lengths, capacity), capacity)
         places = np.zeros((2, len(lengths)), np.int64)
         for number, content in enumerate(bins):
             ends = np.cumsum([lengths[i] for i in content])
