@@ -15,7 +15,7 @@ from cinemetrics.llm.common import stored
 SITES = 10  # distinct sites from which a line is boilerplate
 SKETCH = 10  # log2 of a sketch's buckets
 MARGIN = 0.15  # relative distance from the threshold within which lines are counted exactly
-COPY = 0.8  # share of its characters from which a document is a copy rather than full of boilerplate
+COPY = 0.8  # share of two documents' characters in common lines from which one is a copy of the other
 
 
 def _cut(lines: Column, places: Column) -> Column:
@@ -53,9 +53,9 @@ def without_shared_lines(docs: DataFrame, sites: int = SITES, site: str = "sourc
 
     Needs the columns doc_id, text and the one named ``site``; all columns stay, and ``n_chars``,
     where present, is counted anew.  Lines are compared without white space at their ends; blank
-    ones stay.  The first copy of a line stays, in the document with the smallest id.  A document that would
-    lose ``COPY`` or more of its characters is left whole: it is a copy of other documents, which
-    is for near-duplicate removal to judge.  A NULL site is a site of its own; a NULL text stays.
+    ones stay.  The first copy of a line stays, in the document with the smallest id.  A document that shares
+    ``COPY`` of its own characters, and of the other's, with one such document is left whole: it is a
+    copy as a whole, which is for near-duplicate removal to judge.  A NULL site is a site of its own; a NULL text stays.
     """
     key = [F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest")]
     lines = docs.where(F.col("text").isNotNull()).select(
@@ -69,17 +69,24 @@ def without_shared_lines(docs: DataFrame, sites: int = SITES, site: str = "sourc
         "lines",
     )
     shared = spread_lines(lines, sites)
-    removed = (
-        lines.join(shared, "line").where("place != first")
-        .select("place.*", "size").distinct()
-        .groupBy("id", "digest").agg(F.array_sort(F.collect_set("at")).alias("places"), F.sum("size").alias("lost"))
+    repeated = stored(
+        lines.join(shared, "line").where("place != first").select("place.*", "first", "size").distinct(), "repeated"
+    )
+    whole = docs.select(*key, F.length("text").alias("whole")).distinct()
+    origins = whole.select(F.struct("id", "digest").alias("origin"), F.col("whole").alias("origin_whole"))
+    copies = (
+        repeated.groupBy("id", "digest", F.struct("first.id", "first.digest").alias("origin"))
+        .agg(F.sum("size").alias("common"))
+        .join(whole, ["id", "digest"]).where(F.col("common") >= COPY * F.col("whole"))
+        .join(origins, "origin").where(F.col("common") >= COPY * F.col("origin_whole"))
+    )
+    removed = repeated.join(copies, ["id", "digest"], "left_anti").groupBy("id", "digest").agg(
+        F.array_sort(F.collect_set("at")).alias("places")
     )
     fits = (docs["doc_id"].cast("long").eqNullSafe(removed["id"])) & (F.xxhash64(docs["text"]) == removed["digest"])
-    text = F.when(
-        F.col("lost") < COPY * F.length(docs["text"]),
-        F.array_join(_cut(F.split(docs["text"], "\n", -1), F.col("places")), "\n"),
-    ).otherwise(docs["text"])
-    new = {"text": text}
+    places = removed["places"]
+    cut = F.array_join(_cut(F.split(docs["text"], "\n", -1), places), "\n")
+    new = {"text": F.when(places.isNull(), docs["text"]).otherwise(cut)}
     joined = docs.join(removed, fits, "left").select(
         *(new.get(c, docs[c]).alias(c) for c in docs.columns)
     )

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinemetrics.llm import (
     line_dedup,
@@ -80,7 +81,6 @@ def test_packing_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = packing.token_pieces(docs, length=64)
     rows = pieces.selectExpr("*", "cast(octet_length(ids) / 4 as long) length").collect()
     tokens = {}
@@ -101,12 +101,31 @@ def test_packing_round_trip(docs, empty):
 
 def test_local_search_empties_a_bin():
     lengths = [6, 5, 5, 4]
-    bins = packing.local_search(lengths, [[0], [1], [2, 3]], 10, 100)
+    bins = packing.local_search(lengths, [[0], [1], [2, 3]], 10)
     assert len(bins) == 2
     assert sorted(i for b in bins for i in b) == [0, 1, 2, 3]
     assert all(sum(lengths[i] for i in b) <= 10 for b in bins)
 
 
+def test_local_search_leaves_no_exchange_that_helps():
+    random = np.random.default_rng(3)
+    lengths = random.integers(20, 60, 3000).tolist()
+    start = [[i, i + 1] if i + 1 < len(lengths) else [i] for i in range(0, len(lengths), 2)]
+    bins = packing.local_search(lengths, start, 128)
+    assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
+    fills = [sum(lengths[i] for i in b) for b in bins]
+    assert max(fills) <= 128
+    assert len(bins) < 0.65 * len(start)
+    open_bins = [k for k, fill in enumerate(fills) if fill < 128]
+    for giver in open_bins:
+        own = [lengths[i] for i in bins[giver]]
+        given = own + [a + b for at, a in enumerate(own) for b in own[at + 1 :]]
+        for other in open_bins:
+            if other != giver and fills[other] > fills[giver]:
+                back = [0, *(lengths[i] for i in bins[other])]
+                assert not any(0 < a - b <= 128 - fills[other] for a in given for b in back)
+
+
 def test_shards_hold_near_equal_bytes(spark, docs, empty):
     random = np.random.default_rng(0)
     loads = [[int(x)] + [0] * 3 for x in random.integers(1, 1000, 200)]
@@ -214,6 +233,37 @@ def test_private_contexts_reveal_unseen_identifiers(spark):
     assert last.spans == "ip:8:18"
 
 
+def test_unseen_numbers_count_only_where_identifiers_stand(spark):
+    # phone numbers made up for the test, some without a country code
+    rows = [(i, f"call phone: +1 (826) 555-{1000 + i} today") for i in range(300)]
+    rows += [(1000 + i, f"phone: 826 555 {2000 + i} now") for i in range(30)]
+    rows += [(2000, "we sold 826 chairs today"), (2001, "order 826 555 2001 came")]
+    found = private_data.private_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = {r.doc_id: r.spans for r in found.select("doc_id", private_data.joined_spans("spans").alias("spans")).collect()}
+    assert all(spans[1000 + i] == "phone:7:19" for i in range(30))
+    assert spans[2000] == spans[2001] == ""
+
+
+def test_many_identifiers_in_one_text_are_masked_in_place(spark):
+    # numbers made up for the test; the text spans several blocks and one identifier crosses their edge
+    numbers = [f"+1 826 555 {i:05d}" for i in range(2000)]
+    rows = spark.createDataFrame([(1, "é🙂 and ".join(numbers), "kept", 7)], "doc_id long, text string, _spans string, digest int")
+    row = private_data.without_private_data(rows).first()
+    assert row.text == "é🙂 and ".join(["<PHONE>"] * 2000)
+    assert (row._spans, row.digest) == ("kept", 7)
+
+
+def test_shared_lines_leave_copies_but_not_boilerplate_documents(spark):
+    licence = [f"licence clause {i} {'y' * 40}" for i in range(5)]
+    article = "\n".join(f"article line {i} {'x' * 40}" for i in range(5))
+    rows = [(i, "\n".join([f"own text {i} {'z' * 200}", *licence]), f"s{i}", "a") for i in range(12)]
+    rows += [(50, "\n".join([*licence, "end"]), "s50", "a")] + [(100 + i, article, f"s{i}", "a") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lost string").withColumn("places", F.lit(1))
+    out = {r.doc_id: r.text for r in line_dedup.without_shared_lines(docs).collect()}
+    assert out[50] == "end"
+    assert all(out[100 + i] == article for i in range(12))
+
+
 def test_shared_lines_go_from_all_but_one_document(spark, docs, empty):
     rows = [(i, f"own text {i} {'z' * 80}\n shared footer \nmore {i}", "en", f"s{i % 12}", 0) for i in range(24)]
     rows += [(100 + i, f"few sites {i} {'z' * 80}\nrare footer", "en", f"s{i % 9}", 0) for i in range(30)]
