@@ -306,6 +306,18 @@ def test_fixity_audit_finds_the_damaged_records(spark):
     lost = warc_fixity.damage(tree, warc_fixity.hash_tree(records.where("file = 0"))).collect()
     assert {r.state for r in lost} == {"missing"} and len(lost) == records.where("file = 1").count()
     assert warc_fixity.damage(tree, tree).count() == 0
+    # deliberately altered replica: one record longer, one gone, one twice
+    altered = records.where("not (file = 0 and position = 9)").selectExpr(
+        "file", "position", "if(file = 0 and position = 5, concat(record, x'20'), record) record"
+    ).union(records.where("file = 1 and position = 2"))
+    found = warc_fixity.damage(tree, warc_fixity.hash_tree(altered)).collect()
+    assert {(r.file, r.offset, r.state) for r in found if r.file == 0} == {
+        (0, sum(sizes[:5]), "changed"), (0, sum(sizes[:9]), "missing")
+    }
+    assert [r.state for r in found if r.file == 1] == ["extra"]
+    nothing = warc_fixity.hash_tree(records.limit(0))
+    assert warc_fixity.damage(nothing, nothing).count() == 0
+    assert warc_fixity.damage(tree, nothing).count() == records.count()
 
 
 def test_merge_dropout_decodes_to_the_text(docs, empty):
