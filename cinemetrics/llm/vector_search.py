@@ -21,7 +21,8 @@ from cinemetrics.llm.common import stored
 BLOCK = 8192  # vectors in a block
 QUERIES = 2048  # queries that meet a block together
 LEADING = 0.4  # share of the coordinates summed first
-LARGEST = 2.0**52  # squared length up to which every sum is exact in a double
+EXACT = 2.0**52  # product of two lengths up to which their inner product is exact in doubles
+LARGEST = 2.0**62  # squared length up to which every inner product fits into 64 bits
 
 
 def _gram(width: int):
@@ -54,7 +55,17 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(gram)[1][:, ::-1]
 
 
-def _best(query: np.ndarray, scores: np.ndarray, ids: np.ndarray, keep: np.ndarray, k: int) -> np.ndarray:
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Exact inner products of two sets of vectors of whole numbers."""
+    products = (left @ right.T).astype(np.int64)
+    lengths = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
+    long = np.flatnonzero(lengths[1] * lengths[0].max() > EXACT)
+    if len(long):  # whole-number arithmetic is slower, so only these go through it
+        products[:, long] = left.astype(np.int64) @ right[long].astype(np.int64).T
+    return products
+
+
+def _best(scores: np.ndarray, ids: np.ndarray, keep: np.ndarray, k: int) -> np.ndarray:
     """Places of the ``k`` highest scores among ``keep``, ties to the smaller id."""
     if len(keep) > k:
         least = np.partition(scores[keep], -k)[-k]
@@ -79,14 +90,14 @@ def _searcher(axes: np.ndarray, k: int):
         ids, rows, own = vectors["vec_id"].to_numpy(), vectors["row"].to_numpy(), queries["row"].to_numpy()
         out = []
         some = np.flatnonzero(reached.any(axis=0))
-        exact = np.zeros(reached.shape)
-        exact[:, some] = q @ x[some].T
+        exact = np.zeros(reached.shape, np.int64)
+        exact[:, some] = _products(q, x[some])
         for i in range(len(q)):
             keep = np.flatnonzero(reached[i] & (rows != own[i]))
-            best = _best(q[i], exact[i], ids, keep, k)
+            best = _best(exact[i], ids, keep, k)
             out.append(pd.DataFrame({
                 "query": own[i], "query_id": queries["vec_id"].iloc[i], "vec_id": ids[best],
-                "score": exact[i, best].astype("int64"),
+                "score": exact[i, best],
             }))
         return pd.concat(out)
 
@@ -103,16 +114,17 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
 
     ``vectors`` has a long ``vec_id`` and ``vector``, an array of whole numbers as doubles.
     ``is_query`` is a SQL condition on ``vec_id``.  A row is no candidate for itself; ties go to the
-    smaller id.  Shorter vectors count as padded with zeros.  NULL or empty vectors, those with NULL
-    or non-finite components, and those too long for exact sums take no part.
+    smaller id.  Shorter vectors count as padded with zeros, empty ones too.  NULL vectors, those with
+    NULL or non-finite components, and those whose products may pass 64 bits take no part.
     """
     squared = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
     sound = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "vector", squared.alias("squared"))
-    sound = sound.where((F.size("vector") > 0) & (F.col("squared") <= LARGEST) & F.col("vec_id").isNotNull())
+    sound = sound.where((F.col("squared") <= LARGEST) & F.col("vec_id").isNotNull())
     sound = stored(sound, "vectors")
     count, width = sound.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
         return sound.selectExpr("vec_id query_id", "0 rank", "vec_id", "0L score")
+    width = max(width, 1)
     axes = principal_axes(sound, width)
 
     blocks = -(-count // BLOCK)

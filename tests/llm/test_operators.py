@@ -294,6 +294,19 @@ def test_top_products_match_brute_force(spark, monkeypatch):
     assert vector_search.top_products(table.limit(0), "vec_id % 20 = 0").count() == 0
 
 
+def test_long_and_empty_vectors_are_scored_exactly(spark):
+    random = np.random.default_rng(5)
+    vectors = [[int(x) for x in random.integers(-(1 << 29), 1 << 29, 4)] for _ in range(60)]
+    vectors += [[], [3, 1], [1, 3, 0, 0]]
+    rows = [(i, [float(x) for x in vector]) for i, vector in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in vector_search.top_products(table, "vec_id % 20 = 0", 70).collect()}
+    assert len(found) == 4 * (len(vectors) - 1)
+    for query in range(0, len(vectors), 20):
+        scores = [(-sum(x * y for x, y in zip(vectors[query], v)), i) for i, v in enumerate(vectors) if i != query]
+        assert [found[query, k + 1] for k in range(len(scores))] == [(i, -score) for score, i in sorted(scores)]
+
+
 def test_fixity_audit_finds_the_damaged_records(spark):
     # corrupted copies made for the test
     pages = spark.createDataFrame([(f"http://h/{i}", f"<p>{i}</p>" * 2000) for i in range(100)] + [(None, None)], "url string, html string")
