@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetrics import schemas
-from cinemetrics.functions.columns import truncate_to_int
 from cinemetrics.operators import audits, genres, stats
 from cinemetrics.plans.database import Database
 from cinemetrics.plans.loading import INGEST_MOVIES_SQL, MOVIES_CLUSTER, RATINGS_CLUSTER, USERS_CLUSTER
@@ -95,14 +94,14 @@ def dump_catalog_diff(spark: SparkSession, root: str) -> DataFrame:
 def external_table(spark: SparkSession, root: str) -> DataFrame:
     """The rating collection as the SQL table ``integer_ratings``: userid, movieid and rating as int.
 
-    The table is a session view over the stored files: nothing is copied, and dropping it leaves
-    the files.  Ratings are truncated toward zero.  A further call replaces the table.
+    The table is a view of the current database over the stored files: nothing is copied, and
+    dropping it leaves the files.  Ratings are truncated toward zero.  A further call replaces it.
     """
-    Tables(spark, root).ratings().select(
-        F.col("userid").cast("int").alias("userid"),
-        F.col("movieid").cast("int").alias("movieid"),
-        truncate_to_int("rating").alias("rating"),
-    ).createOrReplaceTempView("integer_ratings")
+    spark.sql(
+        "CREATE OR REPLACE VIEW integer_ratings AS SELECT CAST(userid AS INT) AS userid, "
+        "CAST(movieid AS INT) AS movieid, TRY_CAST(rating AS INT) AS rating "
+        f"FROM parquet.`{Tables(spark, root).path('ratings')}`"
+    )
     return spark.table("integer_ratings")
 
 
