@@ -14,7 +14,8 @@ full shingle sets.
 
 More documents than a window holds may share the beginning of an order, such as thousands of edited
 copies that resemble only their original.  In such a crowd every document outside the largest
-component is compared with all others on the full sets.
+component is compared with all others on the full sets.  The second pass leaves these pairs out, so
+a large group whose documents are alike, but not enough for links, makes no candidates there.
 """
 
 from __future__ import annotations
@@ -93,11 +94,19 @@ def _profiler(words: int):
     return profile
 
 
+def _places(column: pa.Array) -> np.ndarray:
+    """The crowd of each row in every order, 0 for none."""
+    places = np.zeros((len(column), ORDERS), np.int64)
+    places[column.is_valid().to_numpy(zero_copy_only=False)] = column.flatten().to_numpy().reshape(-1, ORDERS)
+    return places
+
+
 def _scanner(similarity: float, reach: int, also_ends: bool):
     """Pair each row with its next ``reach`` rows of the same order and another component.
 
     ``also_ends`` makes this the first pass: it pairs direct neighbours only, and for pairs further
-    apart returns just the ids, as pairs of an id with itself.
+    apart returns just the ids that no pair tells, as pairs of an id with itself.  Rows that share one
+    of their ``crowds`` are not paired.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +114,9 @@ def _scanner(similarity: float, reach: int, also_ends: bool):
         for batch in batches:
             rows = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)]
             bits = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64).reshape(-1, 4)
-            rows = [np.concatenate(x) for x in zip(tail, [*rows, bits])] if tail else [*rows, bits]
-            order, node, component, size, bits = rows
+            rows += [bits, _places(batch.column(5))]
+            rows = [np.concatenate(x) for x in zip(tail, rows)] if tail else rows
+            order, node, component, size, bits, crowds = rows
             old = len(node) - batch.num_rows
             first, second = [], []
             for step in range(1, min(reach, len(node) - 1) + 1):
@@ -120,7 +130,9 @@ def _scanner(similarity: float, reach: int, also_ends: bool):
                     size[left], size[right]
                 )
                 alike &= differing <= DIFFERING
-                a, b = node[left[alike]], node[right[alike]]
+                left, right = left[alike], right[alike]
+                met = ((crowds[left] == crowds[right]) & (crowds[left] != 0)).any(axis=1)
+                a, b = node[left[~met]], node[right[~met]]
                 if also_ends and step > 1:
                     a = b = np.unique(np.concatenate([a, b]))
                 first.append(np.minimum(a, b))
@@ -128,6 +140,8 @@ def _scanner(similarity: float, reach: int, also_ends: bool):
             tail = [x[-reach:] for x in rows]
             if first:
                 found = np.unique(np.stack([np.concatenate(first), np.concatenate(second)]), axis=1)
+                paired = found[0] != found[1]
+                found = found[:, paired | ~np.isin(found[0], found[:, paired])]
                 yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
 
     return scan
@@ -142,16 +156,16 @@ def _neighbours(nodes: DataFrame, similarity: float, reach: int, also_ends: bool
     width = 2 * VALUES // ORDERS
     rows = nodes.select(
         F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"),
-        "node", "component", "n_shingles", "sketch", "signature",
+        "node", "component", "n_shingles", "sketch", "crowds", "signature",
     ).select(
-        F.col("turn").cast("byte").alias("turn"), "node", "component", "n_shingles", "sketch",
+        F.col("turn").cast("byte").alias("turn"), "node", "component", "n_shingles", "sketch", "crowds",
         F.substring("signature", F.col("turn") * width + 1, F.lit(width)).alias("prefix"),
     )
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.repartitionByRange(parts, "turn", "prefix", "node")
         .sortWithinPartitions("turn", "prefix", "node")
-        .select("turn", "node", "component", "n_shingles", "sketch")
+        .select("turn", "node", "component", "n_shingles", "sketch", "crowds")
         .mapInArrow(_scanner(similarity, reach, also_ends), "a long, b long")
         .distinct()
     )
@@ -264,22 +278,32 @@ def _crowd_linker(percent: int, words: int):
     return link
 
 
-def _crowd_links(nodes: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """Links between the components of ``nodes`` inside crowds that exceed the window.
-
-    A crowd is dealt into blocks, and each block of documents outside its largest component meets
-    each block of the whole crowd.
-    """
+def _crowds(nodes: DataFrame) -> DataFrame:
+    """(crowd, turn, node, component) for crowds of several components that exceed the window."""
     width = 2 * VALUES // ORDERS
     rows = nodes.select(
         F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"), "node", "component", "signature"
-    ).select("node", "component", F.xxhash64(
+    ).select("turn", "node", "component", F.xxhash64(
         "turn", F.substring("signature", F.col("turn") * width + 1, F.lit(2 * SHARED))
     ).alias("crowd"))
     crowds = rows.groupBy("crowd").agg(
         F.count("*").alias("size"), F.min("component").alias("least"), F.max("component").alias("most")
     ).where((F.col("size") > REACH + 1) & (F.col("least") < F.col("most")))
-    rows = stored(rows.join(crowds.select("crowd"), "crowd"), "crowds")
+    return rows.join(crowds.select("crowd"), "crowd")
+
+
+def _with_crowds(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """``nodes`` with their crowd of each order in ``crowds``, which is NULL for nodes without any."""
+    places = [F.coalesce(F.max(F.when(F.col("turn") == i, F.col("crowd"))), F.lit(0)) for i in range(ORDERS)]
+    return nodes.join(rows.groupBy("node").agg(F.array(*places).alias("crowds")), "node", "left")
+
+
+def _crowd_links(rows: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """Links between the components inside the crowds of ``rows``.
+
+    A crowd is dealt into blocks, and each block of documents outside its largest component meets
+    each block of the whole crowd.
+    """
     largest = rows.groupBy("crowd", "component").count().groupBy("crowd").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"),
         F.ceil(F.sum("count") / BLOCK).alias("columns"),
@@ -330,6 +354,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "classes",
     )
     nodes = classes.withColumn("component", F.monotonically_increasing_id())
+    nodes = nodes.withColumn("crowds", F.lit(None).cast("array<long>"))
     near = stored(_neighbours(nodes, percent / 100, REACH, True), "neighbours")
     ends = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = stored(_texts_of(docs, ends), "texts")
@@ -341,9 +366,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "labelled",
     )
     met = stored(nodes.join(texts.select("node").distinct(), "node", "left_semi"), "met")
-    wider = _neighbours(met, percent / 100, REACH, False).where("a < b")
+    crowds = stored(_crowds(nodes), "crowds")
+    wider = _neighbours(_with_crowds(met, crowds), percent / 100, REACH, False).where("a < b")
     links = links.union(_confirmed(wider, texts, percent, words))
-    links = links.union(_crowd_links(nodes, docs, percent, words))
+    links = links.union(_crowd_links(crowds, docs, percent, words))
     found = components(links).withColumnRenamed("id", "node")
 
     groups = classes.select("set_key", "node").join(found, "node", "left").select(

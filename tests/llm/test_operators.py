@@ -70,6 +70,27 @@ def test_copies_that_resemble_only_their_original_are_grouped(spark):
     assert found.where("component_id = 0").count() == 2001
 
 
+def test_large_group_without_links_makes_few_candidates(spark, monkeypatch):
+    # edited copies made up for the test: about 0.7 similar to one another, without their original
+    random = np.random.default_rng(0)
+    rows = []
+    for copy in range(1000):
+        edited = set(random.choice(200, 18, replace=False).tolist())
+        rows.append((copy, " ".join(f"c{copy}x{i}" if i in edited else f"w{i}" for i in range(200))))
+    candidates, stored = [], near_dups.stored
+
+    def counted(df, name):
+        out = stored(df, name)
+        if name == "candidates":
+            candidates.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_dups, "stored", counted)
+    found = near_dups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=1)
+    assert found.where("kept").count() == 1000
+    assert len(candidates) == 2 and max(candidates) <= near_dups.ORDERS * 1000
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = near_dups.without_near_duplicates(docs, words=2)
     assert kept.columns == docs.columns
