duplicate_ratings: shuffle ratings once, by user and movie

Symptom: finding repeated ratings shuffled about six times as many bytes as it read.
Evidence: three exchanges in a row carried nearly every rating: 450 MB written and 450 MB read for 0.07 GB of input, up to 168 MB of memory in a task.
Fix: ratings go to one exchange and one sort by pair, and window ranks give all counts; a sketch of fixed size picks out pairs with very many rows, which are still aggregated in steps over many tasks.
Effect: at 1 GB of input CPU 521 -> 318 s, shuffle 5.08 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.87 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 839 -> 336 MB; at 6 GB of input CPU 2301 -> 1030 s, shuffle 32.09 -> 7.37 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 5.21 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 638 -> 201 MB; with hot keys, at 1 GB of input CPU 464 -> 352 s, shuffle 4.29 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.68 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 805 -> 336 MB.

@@ -6,21 +6,58 @@ it meets the catalogue or user table, so joins see one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetrics.functions.columns import relative_diff
 
 
-def duplicate_ratings(ratings: DataFrame) -> DataFrame:
-    """(userid, movieid) pairs with two or more rows.
+HEAVY_PAIRS = 1000  # heavy pairs kept apart at most, whatever the number of ratings
+
+
+def _heavy_pairs(keyed: DataFrame, rows: int) -> list[int]:
+    """Hashes of (userid, movieid) pairs that have about ``rows`` rows or more.
 
-    Two aggregation levels, each combined on the map side: first per
-    (userid, movieid, rating, ts), which folds exact repeats, then per
-    (userid, movieid).  A pair rated very many times never lands in one task
-    as raw rows.
+    They come from a sketch of fixed size.  It decides only where rows are counted, not the counts.
     """
-    keyed = ratings.where(F.col("userid").isNotNull() & F.col("movieid").isNotNull())
+    pair = F.xxhash64("userid", "movieid")
+    top = keyed.agg(F.call_function("approx_top_k", pair, F.lit(HEAVY_PAIRS)).alias("top")).first()["top"]
+    return [x["item"] for x in top or [] if x["count"] >= rows]
+
+
+def _repeated_pairs(keyed: DataFrame) -> DataFrame:
+    """The repeated pairs, from one shuffle and one sort of the ratings by pair.
+
+    Ratings of a pair are ranked by rating and time, so the last of them has the numbers of distinct
+    values as its ranks.
+    """
+    pair = Window.partitionBy("userid", "movieid")
+    ranked = keyed.select(
+        "*",
+        F.row_number().over(pair.orderBy("rating", "ts")).alias("_row"),
+        F.dense_rank().over(pair.orderBy("rating", "ts")).alias("_combos"),
+    ).withColumn("_ratings", F.dense_rank().over(pair.orderBy("rating")))
+    whole = ranked.select(
+        "*",
+        F.count(F.lit(1)).over(pair).alias("row_count"),
+        F.count("rating").over(pair).alias("_rated"),
+        F.min("ts").over(pair).alias("first_ts"),
+        F.max("ts").over(pair).alias("last_ts"),
+    )
+    null_ratings = (F.col("_rated") < F.col("row_count")).cast("long")
+    return whole.where("row_count >= 2 and _row = row_count").select(
+        "userid",
+        "movieid",
+        "row_count",
+        (F.col("row_count") - F.col("_combos")).alias("identical"),
+        (F.col("_ratings") - null_ratings).alias("distinct_ratings"),
+        "first_ts",
+        "last_ts",
+    )
+
+
+def _repeated_heavy_pairs(keyed: DataFrame) -> DataFrame:
+    """The same by aggregation in steps: exact repeats are folded first, then the rest of a pair."""
     combos = keyed.groupBy("userid", "movieid", "rating", "ts").agg(F.count(F.lit(1)).alias("_c"))
     return (
         combos.groupBy("userid", "movieid")
@@ -44,6 +81,17 @@ def duplicate_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_ratings(ratings: DataFrame, heavy: int = 100_000) -> DataFrame:
+    """(userid, movieid) pairs with two or more rows.
+
+    Ratings are shuffled once, by pair.  Pairs with ``heavy`` rows or more are aggregated in steps
+    instead, so a pair rated very many times never lands in one task as raw rows.
+    """
+    keyed = ratings.where(F.col("userid").isNotNull() & F.col("movieid").isNotNull())
+    is_heavy = F.xxhash64("userid", "movieid").isin(_heavy_pairs(keyed, heavy))
+    return _repeated_pairs(keyed.where(~is_heavy)).union(_repeated_heavy_pairs(keyed.where(is_heavy)))
+
+
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     """Distinct non-NULL values of ``key`` (partially aggregated before the shuffle)."""
     return df.where(F.col(key).isNotNull()).select(key).distinct()
