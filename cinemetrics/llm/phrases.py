@@ -53,10 +53,10 @@ class Words:
         backwards = np.cumprod(np.full(len(letters) + 1, _INVERSE))
         self.codes = (sums[self.ends] - sums[self.starts]) * backwards[self.starts]
 
-    def phrase(self, first: int, length: int) -> str:
-        """The ``length`` words from ``first`` on, with single spaces between them."""
-        found = self.text[self.starts[first] : self.ends[first + length - 1]]
-        return b" ".join(word for word in found.split(b" ") if word).decode("utf-8")
+    def texts(self, first: np.ndarray, length: int) -> list[str]:
+        """The ``length`` words from each place in ``first`` on, with single spaces between them."""
+        edges = zip(self.starts[first].tolist(), self.ends[first + length - 1].tolist())
+        return [b" ".join(self.text[start:end].split()).decode("utf-8") for start, end in edges]
 
     def phrases(self, longest: int, keep: Callable) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length: the codes of the phrases and the places of their first words.
@@ -107,12 +107,17 @@ def _filter(found, known: int, part: int) -> Callable:
 
 
 def _code_counter(lengths: tuple[int, ...], found) -> Callable:
+    """Counts phrases by the lower half of their codes, which is all that the bitmap looks at.
+
+    Phrases that share it count as one, so a few more may be found, but never fewer.
+    """
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, words in _groups(batch):
                 for length, codes, _ in words.phrases(lengths[-1], _filter(found, lengths[0] - 1, part)):
                     if length in lengths:
-                        codes, n = np.unique(codes.view(np.int64), return_counts=True)
+                        codes, n = np.unique(codes.astype(np.uint32).view(np.int32), return_counts=True)
                         yield pa.record_batch([np.full(len(n), part), codes, n], ["part", "code", "n"])
 
     return count
@@ -124,8 +129,8 @@ def _phrase_counter(longest: int, found) -> Callable:
             for part, words in _groups(batch):
                 for length, codes, places in words.phrases(longest, _filter(found, longest, part)):
                     _, first, n = np.unique(codes, return_index=True, return_counts=True)
-                    texts = [words.phrase(i, length) for i in places[first]]
-                    columns = [np.full(len(n), part), pa.array(texts, pa.string()), np.full(len(n), length), n]
+                    texts = pa.array(words.texts(places[first], length), pa.string())
+                    columns = [np.full(len(n), part), texts, np.full(len(n), length), n]
                     yield pa.record_batch(columns, ["part", "phrase", "length", "n"])
 
     return count
@@ -159,7 +164,7 @@ def frequent_phrases(
     parts = dealt.select("lang", "part").distinct()
 
     def mined(lengths: tuple[int, ...], found) -> DataFrame:
-        counted = dealt.select("part", "text").mapInArrow(_code_counter(lengths, found), "part long, code long, n long")
+        counted = dealt.select("part", "text").mapInArrow(_code_counter(lengths, found), "part long, code int, n long")
         return counted.groupBy("part", "code").agg(F.sum("n").alias("n"))
 
     words = stored(mined((1,), None), "shard_words")

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cinemetrics.llm import divergence, phrases
@@ -61,6 +62,13 @@ def test_phrases_match_plain_counts(spark, rows, shards):
     assert len(found) > 50
 
 
+def test_shuffled_counts_have_short_codes():
+    batch = pa.record_batch([pa.array([7, 7]), pa.array(["to be  or", "not to be"])], ["part", "text"])
+    (counted,) = phrases._code_counter((1,), None)(iter([batch]))
+    assert counted.schema.field("code").type == pa.int32()
+    assert sorted(counted["n"].to_pylist()) == [1, 1, 2, 2]
+
+
 def plain_divergence(rows, least, top):
     counts, docs, sources = defaultdict(Counter), defaultdict(Counter), defaultdict(set)
     for text, lang, source in rows:
